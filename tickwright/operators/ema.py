@@ -36,11 +36,13 @@ def _alpha(span: int) -> float:
 
 def add_ema(df: DataFrame, keys: Sequence[str], bar_seconds, spans: Sequence[int] = DEFAULT_SPANS,
             value: str = "close", order: str = "ts", prefix: str = "ema_",
-            block_bars: int = BLOCK_BARS) -> DataFrame:
+            block_bars: int = BLOCK_BARS, seed: DataFrame | None = None) -> DataFrame:
     """Append ``{prefix}{span}`` columns holding the EMA of ``value`` per series.
 
     ``bar_seconds`` (an int or a column such as ``timeframe``) sizes the time
-    blocks: a block spans ``block_bars`` bars of that length.
+    blocks: a block spans ``block_bars`` bars of that length.  ``seed``, if
+    given, holds per series the EMA value just before the first row
+    (columns ``seed_{span}``), which continues an earlier run exactly.
     """
     keys = list(keys)
     bs = F.lit(int(bar_seconds)) if isinstance(bar_seconds, int) else (
@@ -69,6 +71,10 @@ def add_ema(df: DataFrame, keys: Sequence[str], bar_seconds, spans: Sequence[int
     per_series = summary.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("_blk", "_n", "_x0", *[f"_L{p}" for p in spans]))).alias("_b")
     )
+    if seed is not None:
+        per_series = per_series.join(seed.select(*keys, *[f"seed_{p}" for p in spans]), keys, "left")
+    else:
+        per_series = per_series.select("*", *[F.lit(None).cast("double").alias(f"seed_{p}") for p in spans])
     carried = [_carry_fold(p) for p in spans]
     fields = ", ".join([f"'_E{p}', c{p}[i]" for p in spans])
     per_series = per_series.select(*keys, "_b", *[c.alias(f"c{p}") for p, c in zip(spans, carried)])
@@ -83,10 +89,10 @@ def add_ema(df: DataFrame, keys: Sequence[str], bar_seconds, spans: Sequence[int
 
 
 def _carry_fold(span: int) -> Column:
-    """Values carried into each block, in block order (first block gets ``x[0]``)."""
+    """Values carried into each block, in block order (first block gets the seed or ``x[0]``)."""
     r = 1.0 - _alpha(span)
     return F.expr(
-        "aggregate(_b, named_struct('e', _b[0]._x0, 'o', cast(array() as array<double>)), "
+        f"aggregate(_b, named_struct('e', coalesce(seed_{span}, _b[0]._x0), 'o', cast(array() as array<double>)), "
         f"(acc, x) -> named_struct('e', acc.e * pow({r!r}D, x._n) + x._L{span}, 'o', concat(acc.o, array(acc.e))), "
         "acc -> acc.o)"
     )

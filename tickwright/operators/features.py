@@ -63,7 +63,7 @@ def indicator_slice(bars: DataFrame, keys: Sequence[str] = ("active_id",), order
 
 
 def add_features(candles: DataFrame, keys: Sequence[str] = SERIES, order: str = "ts",
-                 bar_seconds="timeframe") -> DataFrame:
+                 bar_seconds="timeframe", with_ema: bool = True) -> DataFrame:
     """Add the 28 derived columns to a candle table keyed by ``keys`` + ``order``."""
     keys = list(keys)
     w = series_window(keys, order)
@@ -102,7 +102,8 @@ def add_features(candles: DataFrame, keys: Sequence[str] = SERIES, order: str =
         "ret": ret,
     })
     df = df.withColumn("volatility", F.coalesce(F.stddev_samp("ret").over(last_n(keys, 10, order)), F.lit(0.0)))
-    df = add_ema(df, keys, bar_seconds, DEFAULT_SPANS, value="close", order=order)
+    if with_ema:
+        df = add_ema(df, keys, bar_seconds, DEFAULT_SPANS, value="close", order=order)
     return df.drop("_cf", "_pcf")
 
 

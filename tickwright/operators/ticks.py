@@ -85,6 +85,18 @@ def to_multi_candles(ticks: DataFrame, sizes: Sequence[int] = BROKER_SIZES, key:
     size_arr = F.array(*[F.lit(int(s)) for s in sizes])
     exploded = secs.select(key, "_s", "open", "high", "low", "close", "volume", "ticks",
                            F.explode(size_arr).alias("size"))
+    return _roll_up(exploded, key)
+
+
+def to_sized_candles(ticks: DataFrame, sizes: DataFrame, key: str = "active_id") -> DataFrame:
+    """Bars for the ``(key, size)`` pairs listed in ``sizes`` (a small table), rolled up from seconds."""
+    secs = to_candles(ticks, 1, key, with_symbol=False).withColumn("_s", F.unix_seconds("ts"))
+    exploded = secs.select(key, "_s", "open", "high", "low", "close", "volume", "ticks").join(
+        sizes.select(key, "size").distinct(), key, "inner")
+    return _roll_up(exploded, key)
+
+
+def _roll_up(exploded: DataFrame, key: str) -> DataFrame:
     exploded = exploded.withColumn("_b", F.col("_s") - F.pmod(F.col("_s"), F.col("size").cast("long")))
     out = exploded.groupBy(key, "size", "_b").agg(
         F.min_by("open", "_s").alias("open"),

@@ -12,6 +12,18 @@ import pathlib
 _HERE = pathlib.Path(__file__).parent
 
 
+def _fragments() -> dict[str, str]:
+    """Shared common table expressions (``<name>.cte``), spliced in as ``{{name}}``."""
+    return {p.stem: p.read_text().strip() for p in sorted(_HERE.glob("*.cte"))}
+
+
 def reference_sql() -> dict[str, str]:
     """Map of job name to its DuckDB statement."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    parts = _fragments()
+    out = {}
+    for p in sorted(_HERE.glob("*.sql")):
+        text = p.read_text()
+        for name, body in parts.items():
+            text = text.replace("{{" + name + "}}", body)
+        out[p.stem] = text
+    return out
