@@ -24,8 +24,11 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    import decimal
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
