@@ -10,7 +10,9 @@ the session and only falls back to a caller-supplied default.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -20,13 +22,38 @@ UTC_SETTINGS = {
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC (idempotent) and return the session."""
+    """Pin the session zone to UTC, ship this package to the executors (both idempotent)."""
     for key, value in UTC_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tickwright`` importable in Python workers (pandas UDFs unpickle by module name).
+
+    The package is zipped once per application and added with ``addPyFile``,
+    which distributes it to every executor, as for any cluster dependency.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="tickwright-pkg-"), "tickwright.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql", ".cte")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    _SHIPPED.add(sc.applicationId)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "tickwright",
                   extra: dict | None = None) -> SparkSession:
