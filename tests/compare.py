@@ -25,10 +25,14 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     import decimal
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if hasattr(v, "item") and getattr(v, "ndim", 1) == 0:
+        v = v.item()
+        if isinstance(v, float) and math.isnan(v):
+            return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
