@@ -55,13 +55,10 @@ def add_ema(df: DataFrame, keys: Sequence[str], bar_seconds, spans: Sequence[int
     run = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_j", (F.row_number().over(wb) - 1).cast("double"))
     x = F.col(value).cast("double")
-    for p in spans:
-        a = _alpha(p)
-        r = 1.0 - a
-        d = d.withColumn(f"_s{p}", F.sum(F.lit(a) * x * F.pow(F.lit(r), -F.col("_j"))).over(run))
-    for p in spans:
-        r = 1.0 - _alpha(p)
-        d = d.withColumn(f"_l{p}", F.pow(F.lit(r), F.col("_j")) * F.col(f"_s{p}")).drop(f"_s{p}")
+    d = d.withColumns({f"_s{p}": F.sum(F.lit(_alpha(p)) * x * F.pow(F.lit(1.0 - _alpha(p)), -F.col("_j"))).over(run)
+                       for p in spans})
+    d = d.withColumns({f"_l{p}": F.pow(F.lit(1.0 - _alpha(p)), F.col("_j")) * F.col(f"_s{p}") for p in spans})
+    d = d.drop(*[f"_s{p}" for p in spans])
 
     summary = d.groupBy(*keys, "_blk").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -81,9 +78,8 @@ def add_ema(df: DataFrame, keys: Sequence[str], bar_seconds, spans: Sequence[int
     blocks = per_series.select(*keys, F.expr(
         f"inline(transform(_b, (x, i) -> named_struct('_blk', x._blk, {fields})))"))
     out = d.join(blocks, keys + ["_blk"], "left")
-    for p in spans:
-        r = 1.0 - _alpha(p)
-        out = out.withColumn(f"{prefix}{p}", F.col(f"_l{p}") + F.pow(F.lit(r), F.col("_j") + 1) * F.col(f"_E{p}"))
+    out = out.withColumns({f"{prefix}{p}": F.col(f"_l{p}") + F.pow(F.lit(1.0 - _alpha(p)), F.col("_j") + 1) * F.col(f"_E{p}")
+                           for p in spans})
     drop = ["_blk", "_j"] + [f"_l{p}" for p in spans] + [f"_E{p}" for p in spans]
     return out.drop(*drop)
 

@@ -69,6 +69,10 @@ def add_features(candles: DataFrame, keys: Sequence[str] = SERIES, order: str =
     w = series_window(keys, order)
     close = F.col("close")
     df = candles
+    if with_ema:
+        # First, on the candle columns only: the EMA summary branch then re-reads
+        # just the candles, not the other feature windows.
+        df = add_ema(df, keys, bar_seconds, DEFAULT_SPANS, value="close", order=order)
     df = df.withColumn("_cf", F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     cols = {
         "buy_pressure": F.col("high") - close,
@@ -102,8 +106,6 @@ def add_features(candles: DataFrame, keys: Sequence[str] = SERIES, order: str =
         "ret": ret,
     })
     df = df.withColumn("volatility", F.coalesce(F.stddev_samp("ret").over(last_n(keys, 10, order)), F.lit(0.0)))
-    if with_ema:
-        df = add_ema(df, keys, bar_seconds, DEFAULT_SPANS, value="close", order=order)
     return df.drop("_cf", "_pcf")
 
 

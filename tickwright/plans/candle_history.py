@@ -12,6 +12,7 @@ from tickwright.operators.features import FEATURE_COLUMNS, build_features
 from tickwright.operators.history import extract_history, is_forming
 from tickwright.operators.incremental import update_features
 from tickwright.operators.ticks import to_sized_candles
+from tickwright.session import cut_lineage
 from tickwright.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -140,7 +141,8 @@ def latest_features(spark: SparkSession, root: str,
 def incremental_feature_update(spark: SparkSession, root: str,
                                cut: dt.datetime = dt.datetime(2026, 3, 23, tzinfo=UTC)) -> DataFrame:
     """Feature rows after appending the bars from ``cut`` on to the feature set built before it."""
-    h = candle_history(spark, root)
+    # The merged history feeds both the old feature set and the new bars: materialise it once.
+    h = cut_lineage(candle_history(spark, root))
     cut_c = F.lit(cut).cast("timestamp")
     old = build_features(h.filter(F.col("ts") < cut_c))
     new = h.filter(F.col("ts") >= cut_c)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.expiry import (digital_order_expiry, digital_strike_expiry, ladder, nearest_expiry,
                                          option_type_of)
+from tickwright.functions.instrument import new_code, old_code, recorded_minutes, recorded_side, side_letter
 from tickwright.functions.pricing import profit_from_ask, truncate_int
 from tickwright.functions.timecols import epoch_seconds, from_seconds
 from tickwright.operators import positions as pos_ops
@@ -15,6 +16,7 @@ from tickwright.operators.ranking import rank_desc
 from tickwright.operators.catalog import binary_open, open_by_schedule, product_catalog, with_snapshot
 from tickwright.plans.message_log import commission_history as commission_history_job
 from tickwright.sources.messages import ARRIVAL, arrival_order, latest, messages, vget
+from tickwright.session import cut_lineage
 from tickwright.sources.tables import read_table
 
 MARGIN = ["forex", "cfd", "crypto"]
@@ -52,15 +54,6 @@ def digital_expiry(spark: SparkSession, root: str) -> DataFrame:
                     from_seconds(digital_strike_expiry("t", "d")).alias("strike_expiry"))
 
 
-def _side_letter(direction: Column) -> Column:
-    d = F.lower(F.trim(direction))
-    return F.when(d == "call", "C").when(d == "put", "P")
-
-
-NEW_CODE = r"^do(\d+)A(\d{8})D(\d{4})00T(\d+)M([CP])SPT$"
-OLD_CODE = r"^do(.+)(\d{12})PT(\d+)M([CP])SPT$"
-
-
 def instrument_codes(spark: SparkSession, root: str) -> DataFrame:
     """Both instrument id forms of each digital request, and the side and duration recorded in its id."""
     o = requests(spark, root).filter(F.col("instrument_type") == "digital-option")
@@ -69,18 +62,12 @@ def instrument_codes(spark: SparkSession, root: str) -> DataFrame:
     digital = cat.filter(F.col("catalog") == "digital").select("snapshot_at", "active_id", F.col("name").alias("_name"))
     o = o.join(F.broadcast(digital), ["snapshot_at", "active_id"], "left")
     E = from_seconds(digital_order_expiry("t", "d"))
-    side = _side_letter(F.col("direction"))
-    tail = F.concat(F.col("d").cast("string"), F.lit("M"), side, F.lit("SPT"))
-    code_old = F.concat(F.lit("do"), F.col("_name"), F.date_format(E, "yyyyMMddHHmm"), F.lit("PT"), tail)
-    code_new = F.concat(F.lit("do"), F.col("active_id").cast("string"), F.lit("A"), F.date_format(E, "yyyyMMdd"),
-                        F.lit("D"), F.date_format(E, "HHmm"), F.lit("00T"), tail)
-    iid = F.col("instrument_id")
-    is_new, is_old = iid.rlike(NEW_CODE), iid.rlike(OLD_CODE)
-    letter = F.when(is_new, F.regexp_extract(iid, NEW_CODE, 5)).when(is_old, F.regexp_extract(iid, OLD_CODE, 4))
-    rec_side = F.when(letter == "C", "call").when(letter == "P", "put")
-    rec_dur = F.when(is_new, F.regexp_extract(iid, NEW_CODE, 4)).when(is_old, F.regexp_extract(iid, OLD_CODE, 3))
-    return o.select("request_id", code_old.alias("code_old"), code_new.alias("code_new"), rec_side.alias("rec_side"),
-                    rec_dur.cast("int").alias("rec_duration"), (iid == code_new).alias("matches"))
+    side = side_letter("direction")
+    code_new = new_code("active_id", E, "d", side)
+    return o.select("request_id", old_code("_name", E, "d", side).alias("code_old"), code_new.alias("code_new"),
+                    recorded_side("instrument_id").alias("rec_side"),
+                    recorded_minutes("instrument_id").alias("rec_duration"),
+                    (F.col("instrument_id") == code_new).alias("matches"))
 
 
 def classify_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +244,8 @@ def trader_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     s = settlements_by_user(o, m)
     tot = s.groupBy("user_id").agg(F.sum("profit").alias("total_pnl"))
     traders = read_table(spark, root, "traders").select("user_id", "country_id")
-    tot = tot.join(traders, "user_id", "left")
+    # One row per trader: materialised once so both rankings reuse it.
+    tot = cut_lineage(tot.join(traders, "user_id", "left"))
     ranked = rank_desc(tot, "total_pnl", out="world_rank")
     ranked = rank_desc(ranked, "total_pnl", ["country_id"], out="country_rank")
     country = F.when(F.col("country_id").isNotNull(), F.col("country_rank"))

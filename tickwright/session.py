@@ -109,3 +109,17 @@ def shared_dir(spark: SparkSession, purpose: str, default: str | None = None) ->
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` so later branches read it instead of recomputing its sources.
+
+    Uses a reliable ``checkpoint()`` into the shared checkpoint folder when
+    one is configured, and a cache otherwise (lost blocks are recomputed).
+    """
+    sc = df.sparkSession.sparkContext
+    if _configured_checkpoint(df.sparkSession):
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(_configured_checkpoint(df.sparkSession))
+        return df.checkpoint(eager=True)
+    return df.persist()
