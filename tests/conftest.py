@@ -10,7 +10,12 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from tickwright import build_session  # noqa: E402
+
+def _session(ckpt):
+    from tickwright import build_session
+    return build_session("local[4]", shuffle_partitions=8, checkpoint_dir=ckpt,
+                         extra={"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"})
+
 
 
 def data_dir(scale: str) -> str:
@@ -21,8 +26,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-    s = build_session("local[4]", shuffle_partitions=8, checkpoint_dir=ckpt,
-                      extra={"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"})
+    s = _session(ckpt)
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
