@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -107,6 +107,7 @@ def buffer_stream(updates: DataFrame, capacity: int = 100) -> DataFrame:
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The buffer rows of the newest emitted version per key."""
-    newest = snapshots.groupBy(*KEY).agg(F.max("version").alias("version"))
-    return snapshots.join(newest, KEY + ["version"], "left_semi").drop("version")
+    """The buffer rows of the newest emitted version per key (at most ``capacity`` rows per version)."""
+    newest = F.max("version").over(Window.partitionBy(*KEY))
+    return snapshots.withColumn("_newest", newest).filter(F.col("version") == F.col("_newest")).drop(
+        "_newest", "version")
