@@ -181,3 +181,12 @@ def test_windows_equal_reference_across_block_edges(spark):
         np.testing.assert_allclose(np.stack(r["x"]), x.astype(np.float32), rtol=1e-5, atol=1e-5)
         assert r["y"] == pytest.approx(y, rel=1e-5, abs=1e-5)
         assert r["y_raw"] == pytest.approx(y_raw, rel=1e-6)
+
+
+def test_profile_from_window_summaries_equals_profile_of_arrays(spark):
+    from tickwright.operators.sequences import profile, profile_stats
+    feats = build_features(random_candles(spark, n_series=2, n=60))
+    a = profile(prepare(feats, seq_len=6, test_size=0.3).windows).toPandas().sort_values("split").reset_index(drop=True)
+    b = profile_stats(prepare(feats, seq_len=6, test_size=0.3, stats_only=True).windows).toPandas() \
+        .sort_values("split").reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b[a.columns], check_dtype=False, rtol=1e-6, atol=1e-6)

@@ -144,7 +144,8 @@ def incremental_feature_update(spark: SparkSession, root: str,
     # The merged history feeds both the old feature set and the new bars: materialise it once.
     h = cut_lineage(candle_history(spark, root))
     cut_c = F.lit(cut).cast("timestamp")
-    old = build_features(h.filter(F.col("ts") < cut_c))
+    # The stored feature set: a table in practice, materialised here so the update reads it, not its lineage.
+    old = cut_lineage(build_features(h.filter(F.col("ts") < cut_c)))
     new = h.filter(F.col("ts") >= cut_c)
     out = update_features(old, new)
     return out.select(*SERIES, "ts", "close", "sma_200", "ema_200", "rsi_14", "volatility", "next_close")
