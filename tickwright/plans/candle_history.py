@@ -49,18 +49,18 @@ def last_candles(spark: SparkSession, root: str, count: int = 100,
 
 
 def edge_candles(spark: SparkSession, root: str) -> DataFrame:
-    """First, second and latest bar of every series."""
+    """First, second and latest bar of every series.
+
+    Two rank filters (two oldest, one newest) plan as window group limits,
+    so each task keeps at most three bars per series before the exchange.
+    """
     h = candle_history(spark, root)
-    w = Window.partitionBy(*SERIES).orderBy("ts")
-    h = h.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(*SERIES)))
-    edges = F.filter(F.array(
-        F.when(F.col("_rn") == 1, F.lit("first")),
-        F.when(F.col("_rn") == 2, F.lit("second")),
-        F.when(F.col("_rn") == F.col("_cnt"), F.lit("last")),
-    ), lambda e: e.isNotNull())
-    out = h.filter((F.col("_rn") <= 2) | (F.col("_rn") == F.col("_cnt"))).withColumn("edge", F.explode(edges))
-    return out.select(*SERIES, "edge", "ts", *OHLCV)
+    up = h.withColumn("_rn", F.row_number().over(Window.partitionBy(*SERIES).orderBy("ts"))).filter(F.col("_rn") <= 2)
+    first_two = up.select(*SERIES, F.when(F.col("_rn") == 1, "first").otherwise("second").alias("edge"), "ts", *OHLCV)
+    down = h.withColumn("_rn", F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("ts").desc()))) \
+        .filter(F.col("_rn") == 1)
+    last = down.select(*SERIES, F.lit("last").alias("edge"), "ts", *OHLCV)
+    return first_two.unionByName(last)
 
 
 def candle_colour(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.pricing import profit_from_ask, truncate_int
 from tickwright.functions.timecols import epoch_millis, from_millis, from_nanos, from_seconds
+from tickwright.operators.asof import asof_join
 from tickwright.operators.catalog import asset_names
 from tickwright.operators import positions as pos_ops
 from tickwright.operators.quotes import QUOTES, quote_rows, strike_rows
@@ -16,6 +17,8 @@ from tickwright.sources.messages import arrival_order, decode_log, latest, messa
 from tickwright.sources.tables import read_table
 
 UTC = dt.timezone.utc
+# Sequence numbers per as-of bucket when looking up the clock on a connection.
+SEQ_BUCKET = 100_000
 
 
 def _log(spark: SparkSession, root: str, *names: str) -> DataFrame:
@@ -85,16 +88,21 @@ def spot_profit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commission_history(spark: SparkSession, root: str) -> DataFrame:
-    """Commission changes stamped with the last server clock seen earlier on the same connection."""
+    """Commission changes stamped with the last server clock seen earlier on the same connection.
+
+    The clock lookup is an as-of join on ``seq`` within the session, cut
+    into sequence buckets, so a long-lived connection never forms one
+    window partition.
+    """
     m = _log(spark, root, "commission-changed", "timeSync")
-    clocks = F.when(F.col("name") == "timeSync", vget("$.msg", "bigint"))
-    m = m.select("session", "seq", "name", clocks.alias("_clock"),
-                 vget("$.msg.instrument_type").alias("instrument_type"),
-                 vget("$.msg.active_id", "bigint").alias("active_id"),
-                 vget("$.msg.commission.value", "double").alias("_value"))
-    w = Window.partitionBy("session").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    m = m.withColumn("_server", F.last("_clock", ignorenulls=True).over(w))
-    changes = m.filter(F.col("name") == "commission-changed").withColumn("server_ts", from_millis("_server"))
+    clocks = m.filter(F.col("name") == "timeSync").select(
+        "session", "seq", vget("$.msg", "bigint").alias("clock")).filter(F.col("clock").isNotNull())
+    changes = m.filter(F.col("name") == "commission-changed").select(
+        "session", "seq", vget("$.msg.instrument_type").alias("instrument_type"),
+        vget("$.msg.active_id", "bigint").alias("active_id"),
+        vget("$.msg.commission.value", "double").alias("_value"))
+    changes = asof_join(changes, clocks, ["session"], "seq", "seq", ["clock"], bucket=SEQ_BUCKET, strict=True)
+    changes = changes.withColumn("server_ts", from_millis("clock"))
     g = changes.groupBy("instrument_type", "active_id", "server_ts").agg(
         F.max_by("_value", F.struct("seq", "session")).alias("_value"))
     return g.select("instrument_type", "active_id", "server_ts", truncate_int("_value").alias("commission"))
