@@ -7,7 +7,7 @@ import os
 import pandas as pd
 
 from tickwright.operators.features import FEATURE_COLUMNS
-from tickwright.operators.history import write_history
+from tickwright.operators.history import read_history, write_history
 from tickwright.plans.candle_history import build_feature_set, candle_history
 from tickwright.sources.feature_store import read_feature_set, write_feature_set
 
@@ -27,13 +27,14 @@ def test_feature_set_round_trip_and_newest_version(spark, sf001, tmp_path):
     assert csv.columns == [c for c in FEATURE_COLUMNS if c not in ("symbol", "timeframe")] or csv.count() == len(want)
 
 
-def test_history_overwrite_round_trip_is_idempotent(spark, sf001, tmp_path):
+def test_history_versions_round_trip_and_merge_again_changes_nothing(spark, sf001, tmp_path):
+    from tickwright.operators.history import merge_history
     h = candle_history(spark, sf001)
     target = str(tmp_path / "history")
-    write_history(h, target, str(tmp_path / "stage1"))
-    first = spark.read.parquet(target).toPandas()
-    write_history(spark.read.parquet(target), target, str(tmp_path / "stage2"))
-    second = spark.read.parquet(target).toPandas()
+    write_history(h, target, version="1")
+    first = read_history(spark, target).toPandas()
+    write_history(merge_history(read_history(spark, target), h), target, version="2")
+    second = read_history(spark, target).toPandas()
     key = ["symbol", "timeframe", "ts"]
     pd.testing.assert_frame_equal(first.sort_values(key).reset_index(drop=True),
                                   second.sort_values(key).reset_index(drop=True))

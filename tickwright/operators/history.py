@@ -9,9 +9,10 @@ a no-op.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.names import norm_symbol
@@ -96,21 +97,28 @@ def extract_history(feed: DataFrame, stored: DataFrame, catalog: DataFrame) -> H
     return HistoryMerge(merge_history(sb, fb), quarantine, forming)
 
 
-def write_history(candles: DataFrame, path: str, staging: str) -> None:
-    """Overwrite the stored history at ``path``, sorted by time within each series.
+def write_history(candles: DataFrame, root: str, version: str | None = None) -> str:
+    """Store the merged history as a new version below ``root``; the newest version is the table.
 
-    The merge usually reads the table it replaces, so the rows are first
-    materialised under ``staging`` (a fresh folder) and then copied over.
+    Each write goes to a fresh ``version=`` folder, sorted by time within
+    each series, so the merge can read the current table while replacing it
+    and no earlier version is deleted.
     """
-    ordered = candles.repartition("symbol", "timeframe").sortWithinPartitions("symbol", "timeframe", "ts")
-    ordered.write.mode("overwrite").parquet(staging)
-    spark = candles.sparkSession
-    staged = spark.read.parquet(staging)
-    staged.repartition("symbol", "timeframe").sortWithinPartitions("symbol", "timeframe", "ts") \
-        .write.mode("overwrite").parquet(path)
+    version = version or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
+    ordered = candles.select(*CANDLE_COLUMNS).repartition("symbol", "timeframe") \
+        .sortWithinPartitions("symbol", "timeframe", "ts")
+    ordered.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={version}")
+    return version
+
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored version of the candle history."""
+    df = spark.read.option("basePath", root).parquet(root)
+    newest = df.agg(F.max("version").alias("_v"))
+    return df.join(F.broadcast(newest), F.col("version") == F.col("_v"), "left_semi").select(*CANDLE_COLUMNS)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV export with a header, in the table's column order, time-ordered per series."""
     df.repartition("symbol", "timeframe").sortWithinPartitions("symbol", "timeframe", "ts") \
-        .write.mode("overwrite").option("header", True).csv(path)
+        .write.mode("errorifexists").option("header", True).csv(path)

@@ -93,7 +93,7 @@ def decode_log(ws: DataFrame) -> DecodedLog:
 
 def write_routed(decoded: DataFrame, path: str) -> None:
     """One table per message name (a ``name=`` partition each)."""
-    decoded.repartition("name").write.mode("overwrite").partitionBy("name").parquet(path)
+    decoded.repartition("name").write.mode("errorifexists").partitionBy("name").parquet(path)
 
 
 def latest(df: DataFrame, keys: list[str], cols: list[str], order: Column | None = None) -> DataFrame:

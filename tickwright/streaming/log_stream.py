@@ -4,14 +4,16 @@ Rows are validated exactly as in batch.  Replays repeat ``(session, seq)``
 with identical content, including ``received_at``, so they are dropped
 with a watermark on ``received_at``: the dedupe state only holds keys
 younger than the watermark delay.  Each micro-batch is delivered through
-``foreachBatch`` into a folder named after its batch id, written in
-overwrite mode, so a batch replayed after a restart replaces its own
-output instead of duplicating it (exactly-once delivery).
+``foreachBatch`` into a folder named after its batch id; a batch replayed
+after a restart finds its committed output (a ``_SUCCESS`` marker) and is
+skipped, and readers drop rows repeated across attempts, so each message
+is delivered once and nothing already written is deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +50,30 @@ def decoded_stream(raw: DataFrame, replay_delay: str = "1 hour") -> DataFrame:
     )
 
 
+def _committed(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matching the glob ``pattern`` exists (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def route_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer: valid rows per message name, malformed rows to ``quarantine``."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = os.path.join(out_dir, "messages", f"batch={batch_id}", "attempt=*", "_SUCCESS")
+        if _committed(spark, done):
+            return
+        attempt = uuid.uuid4().hex[:12]
         batch = batch.persist()
         good = batch.filter(F.col("reason").isNull()).drop("reason", "raw")
         bad = batch.filter(F.col("reason").isNotNull()).select("session", "seq", "received_at", "raw", "reason")
-        good.write.mode("overwrite").partitionBy("name").parquet(os.path.join(out_dir, "messages", f"batch={batch_id}"))
-        bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
+        bad.write.mode("errorifexists").parquet(
+            os.path.join(out_dir, "quarantine", f"batch={batch_id}", f"attempt={attempt}"))
+        good.write.mode("errorifexists").partitionBy("name").parquet(
+            os.path.join(out_dir, "messages", f"batch={batch_id}", f"attempt={attempt}"))
         batch.unpersist()
     return write
 
@@ -72,8 +90,9 @@ def run_decoder(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
 
 
 def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The decoded rows written by :func:`run_decoder`, all batches together."""
-    return spark.read.parquet(os.path.join(out_dir, "messages")).drop("batch")
+    """The decoded rows written by :func:`run_decoder`, all batches together, each message once."""
+    df = spark.read.parquet(os.path.join(out_dir, "messages")).drop("batch", "attempt")
+    return df.dropDuplicates(["session", "seq"])
 
 
 def latest_stream(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
