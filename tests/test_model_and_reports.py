@@ -143,3 +143,13 @@ def test_backfill_pages_and_fetch(spark):
     got = fetch_pages(spark.createDataFrame(plan[:2]), 300, fetch)
     assert got.schema == FEED_CANDLES
     assert got.count() == 2000
+
+
+def test_leaderboard_page_is_a_rank_range_of_the_leaderboard(spark, sf001):
+    from tickwright.plans.orders import leaderboard_page, trader_leaderboard
+    full = trader_leaderboard(spark, sf001).toPandas()
+    page = leaderboard_page(spark, sf001, 3, 7).toPandas()
+    want = full[(full["world_rank"] >= 3) & (full["world_rank"] <= 7)]
+    assert sorted(page["user_id"]) == sorted(want["user_id"])
+    ranks = full.sort_values("total_pnl", ascending=False)["world_rank"].tolist()
+    assert ranks == sorted(ranks) and ranks[0] == 1

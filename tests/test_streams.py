@@ -166,3 +166,41 @@ def test_alert_sweep_equals_brute_force(seed):
                 break
             prev = p
     assert fired == want
+
+
+def test_live_deals_stream_delivers_each_deal_once(spark, sf001, tmp_path):
+    from tickwright.operators.catalog import asset_names
+    from tickwright.plans.message_log import live_deals
+    from tickwright.streaming.log_stream import deliver_deals
+    ws = read_table(spark, sf001, "ws_messages")
+    src = stage_stream_source(spark, ws, str(tmp_path / "src"), 4, ["received_at", "session", "seq"])
+    out = str(tmp_path / "deals")
+
+    def sink(batch, batch_id):
+        batch.write.mode("errorifexists").parquet(os.path.join(out, f"batch={batch_id}"))
+
+    names = asset_names(read_table(spark, sf001, "instrument_catalog"))
+    deliver_deals(spark, src, names, sink, str(tmp_path / "ck"), max_files_per_trigger=1)
+    deliver_deals(spark, src, names, sink, str(tmp_path / "ck"), max_files_per_trigger=1)  # restart: nothing new
+    got = spark.read.parquet(out).drop("batch").toPandas()
+    want = live_deals(spark, sf001).toPandas()
+    key = ["session", "seq"]
+    assert len(got) == len(want)
+    pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True)[want.columns],
+                                  want.sort_values(key).reset_index(drop=True), check_dtype=False)
+
+
+def test_closed_bars_are_emitted_once_in_append_mode(spark, sf001, tmp_path):
+    from tickwright.streaming.tick_stream import run_bar_streams
+    ticks = read_table(spark, sf001, "ticks").filter(F.col("active_id").isin([4, 5]))
+    src = stage_stream_source(spark, ticks, str(tmp_path / "src"), 3, ["received_at", "tick_id"])
+    stream = spark.readStream.schema(TICKS).option("maxFilesPerTrigger", 1).parquet(src)
+    run_bar_streams(stream, str(tmp_path / "closed"), "live_bars", str(tmp_path / "ck"))
+    closed = spark.read.parquet(str(tmp_path / "closed")).toPandas()
+    key = ["active_id", "ts"]
+    assert not closed.duplicated(key).any()
+    batch = closed_bars_batch(ticks, 60, 600).toPandas()
+    merged = closed.merge(batch, on=key, suffixes=("", "_b"))
+    assert len(merged) == len(closed) and len(closed) > 0
+    assert (merged["close"] == merged["close_b"]).all() and (merged["ticks"] == merged["ticks_b"]).all()
+    assert spark.table("live_bars").count() >= len(closed)

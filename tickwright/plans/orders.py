@@ -328,3 +328,12 @@ __all__ = ["ack_latency_quantiles", "assign_expiry", "classify_orders", "commiss
            "digital_payout_asof", "expiry_ladder", "instrument_codes", "latest", "match_order_acks", "order_funnel",
            "orders_in_closed_market", "outcome_by_asset_duration", "payout_vs_settlement", "trader_daily_pnl",
            "trader_leaderboard", "trading_terms"]
+
+
+def leaderboard_page(spark: SparkSession, root: str, from_pos: int = 1, to_pos: int = 10,
+                     country_id: int | None = None) -> DataFrame:
+    """One page of the leaderboard: ranks ``from_pos..to_pos`` worldwide, or within one country."""
+    lb = trader_leaderboard(spark, root)
+    if country_id is None:
+        return lb.filter(F.col("world_rank").between(from_pos, to_pos))
+    return lb.filter((F.col("country_id") == country_id) & F.col("country_rank").between(from_pos, to_pos))

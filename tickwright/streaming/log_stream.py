@@ -100,3 +100,30 @@ def latest_stream(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFram
     order = F.struct("received_at", "session", "seq")
     g = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_l"))
     return g.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in cols])
+
+
+def deliver_deals(spark: SparkSession, source: str, names: DataFrame, sink: Callable[[DataFrame, int], None],
+                  checkpoint: str, max_files_per_trigger: int | None = None, active_id: int | None = None,
+                  product: str | None = None):
+    """Stream the three live deal feeds and hand each micro-batch to ``sink(batch, batch_id)``.
+
+    Replays are dropped within the watermark and the checkpoint records
+    which batches were delivered, so with a sink that is idempotent per
+    ``batch_id`` every deal reaches it once, across restarts.  ``names`` is
+    the (small) asset-name table joined to every batch.
+    """
+    from tickwright.plans.message_log import DEAL_FEEDS, deals
+
+    raw = read_log_stream(spark, source, max_files_per_trigger)
+    p = _parsed(raw).filter(_valid() & F.col("name").isin(DEAL_FEEDS))
+    p = p.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["session", "seq"])
+    d = deals(p.select("session", "seq", "received_at", "name", "v"), names)
+    if active_id is not None:
+        d = d.filter(F.col("active_id") == active_id)
+    if product is not None:
+        d = d.filter(F.col("product") == product)
+    d = d.select("session", "seq", "feed", "active_id", "asset_name", "product", "direction", "amount",
+                 "user_id", "country_id", "created_at")
+    q = d.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return q

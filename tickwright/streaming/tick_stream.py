@@ -10,6 +10,8 @@ update-mode query can serve the forming bar to a live view.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,24 @@ def bars_stream(ticks: DataFrame, timeframe: int = 60, lateness_s: int = 600) ->
         F.max_by("price", order).alias("close"), F.sum("qty").cast("long").alias("volume"),
         F.count(F.lit(1)).alias("ticks"))
     return g.select("active_id", F.col("w.start").alias("ts"), "open", "high", "low", "close", "volume", "ticks")
+
+
+def run_bar_streams(ticks_stream: DataFrame, closed_path: str, live_view: str, checkpoint_root: str,
+                    timeframe: int = 60, lateness_s: int = 600, available_now: bool = True):
+    """Start the two bar queries over one tick stream.
+
+    Closed bars go to ``closed_path`` in append mode: each is written once,
+    after the watermark passes its end.  The forming bars are kept in the
+    in-memory table ``live_view`` in update mode for a live display.
+    Returns both queries.
+    """
+    bars = bars_stream(ticks_stream, timeframe, lateness_s)
+    trig = {"availableNow": True} if available_now else {"processingTime": "5 seconds"}
+    closed = bars.writeStream.outputMode("append").format("parquet").option("path", closed_path) \
+        .option("checkpointLocation", os.path.join(checkpoint_root, "closed")).trigger(**trig).start()
+    live = bars.writeStream.outputMode("update").format("memory").queryName(live_view) \
+        .option("checkpointLocation", os.path.join(checkpoint_root, "live")).trigger(**trig).start()
+    if available_now:
+        closed.awaitTermination()
+        live.awaitTermination()
+    return closed, live
