@@ -204,3 +204,25 @@ def test_closed_bars_are_emitted_once_in_append_mode(spark, sf001, tmp_path):
     assert len(merged) == len(closed) and len(closed) > 0
     assert (merged["close"] == merged["close_b"]).all() and (merged["ticks"] == merged["ticks_b"]).all()
     assert spark.table("live_bars").count() >= len(closed)
+
+
+def test_reply_matching_stream_equals_batch_behind_the_watermark(spark, sf001, tmp_path):
+    from tickwright.plans.orders import match_order_acks
+    from tickwright.schemas import OPTION_ORDERS
+    from tickwright.streaming.acks_stream import acks_stream
+    orders = read_table(spark, sf001, "option_orders")
+    o_src = stage_stream_source(spark, orders, str(tmp_path / "orders"), 3, ["sent_at", "request_id"])
+    l_src = stage_stream_source(spark, read_table(spark, sf001, "ws_messages"), str(tmp_path / "log"), 3,
+                                ["received_at", "session", "seq"])
+    o = spark.readStream.schema(OPTION_ORDERS).option("maxFilesPerTrigger", 1).parquet(o_src)
+    q = acks_stream(o, read_log_stream(spark, l_src, 1)).writeStream.outputMode("append").format("memory") \
+        .queryName("acks").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = spark.table("acks").toPandas()
+    want = match_order_acks(spark, sf001).toPandas()
+    assert not got["request_id"].duplicated().any()
+    assert len(got) >= 0.95 * len(want)
+    m = got.merge(want, on="request_id", suffixes=("", "_b"))
+    assert len(m) == len(got)
+    for c in ("status", "order_id", "reason", "latency_ms"):
+        assert (m[c].fillna(-1).astype(str) == m[c + "_b"].fillna(-1).astype(str)).all(), c
