@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 
 import duckdb
 import pandas as pd
@@ -93,7 +92,3 @@ def compare(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, key: list[str], rel
         if len(problems) > 5:
             break
     return problems
-
-
-def key_of(sql_or_contract_cols: list[str]) -> list[str]:
-    return sql_or_contract_cols

@@ -15,7 +15,7 @@ from tickwright.operators.asof import asof_join
 from tickwright.operators.ranking import rank_desc
 from tickwright.operators.catalog import binary_open, open_by_schedule, product_catalog, with_snapshot
 from tickwright.plans.message_log import commission_history as commission_history_job
-from tickwright.sources.messages import ARRIVAL, arrival_order, latest, messages, vget
+from tickwright.sources.messages import ARRIVAL, arrival_order, messages, vget
 from tickwright.session import cut_lineage
 from tickwright.sources.tables import read_table
 
@@ -325,9 +325,9 @@ def orders_in_closed_market(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["ack_latency_quantiles", "assign_expiry", "classify_orders", "commission_at_order", "digital_expiry",
-           "digital_payout_asof", "expiry_ladder", "instrument_codes", "latest", "match_order_acks", "order_funnel",
+           "digital_payout_asof", "expiry_ladder", "instrument_codes", "match_order_acks", "order_funnel",
            "orders_in_closed_market", "outcome_by_asset_duration", "payout_vs_settlement", "trader_daily_pnl",
-           "trader_leaderboard", "trading_terms"]
+           "leaderboard_page", "trader_leaderboard", "trading_terms"]
 
 
 def leaderboard_page(spark: SparkSession, root: str, from_pos: int = 1, to_pos: int = 10,

@@ -82,7 +82,6 @@ class Sweep:
         if len(seg) and self.levels:
             q = self.prev
             lv = np.array([v for v, _ in self.levels])
-            ids = [a for _, a in self.levels]
             at = np.full(len(lv), -1)
             cmax = np.maximum.accumulate(seg)
             cmin = np.minimum.accumulate(seg)
