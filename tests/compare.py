@@ -56,6 +56,12 @@ def _close(a, b, rel=1e-7, abs_=1e-7):
         import datetime as dt
         if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
             return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+        if isinstance(a, dt.date) != isinstance(b, dt.date) or isinstance(a, dt.datetime) != isinstance(b, dt.datetime):
+            def day(v):
+                if isinstance(v, dt.datetime):
+                    return v.date() if v.time() == dt.time(0) else None
+                return v if isinstance(v, dt.date) else None
+            return day(a) is not None and day(a) == day(b)
         if isinstance(a, dt.date) and isinstance(b, dt.date):
             return a == b
     except Exception:

@@ -8,7 +8,7 @@ import pytest
 
 from compare import compare, duck
 from conftest import data_dir
-from tickwright.plans import candle_history, live, message_log, orders, tick_bars
+from tickwright.plans import candle_history, live, market, message_log, orders, tick_bars
 from tickwright.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -45,6 +45,21 @@ JOBS = {
     "match_order_acks": orders.match_order_acks,
     "digital_payout_asof": orders.digital_payout_asof,
     "price_alert_firings": live.price_alert_firings,
+    "stream_candles": live.stream_candles,
+    "asset_name_lookup": market.asset_name_lookup,
+    "refresh_asset_ids": market.refresh_asset_ids,
+    "market_status": market.market_status,
+    "payout_table": market.payout_table,
+    "backfill_page_plan": market.backfill_page_plan,
+    "top_assets_latest": message_log.top_assets_latest,
+    "deal_volume_by_country": message_log.deal_volume_by_country,
+    "account_balances": message_log.account_balances,
+    "live_deals": message_log.live_deals,
+    "position_history": message_log.position_history,
+    "spot_profit": message_log.spot_profit,
+    "closed_market_ticks": market.closed_market_ticks,
+    "orders_in_closed_market": orders.orders_in_closed_market,
+    "outcome_by_asset_duration": orders.outcome_by_asset_duration,
 }
 
 
