@@ -1,32 +1,4 @@
 -- The 34-column feature table per (symbol, timeframe) ordered by ts (EMA by a quadratic list fold).
 WITH {{candle_history}},
-b AS (
-  SELECT *, close - lag(close) OVER s AS close_diff,
-    last_value(close IGNORE NULLS) OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cf,
-    list(close) OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS xs
-  FROM candle_history WINDOW s AS (PARTITION BY symbol, timeframe ORDER BY ts)
-), c AS (
-  SELECT *, lag(cf) OVER (PARTITION BY symbol, timeframe ORDER BY ts) AS pcf FROM b
-), r AS (
-  SELECT *, CASE WHEN pcf IS NULL THEN 0.0 WHEN pcf = 0 AND cf <> 0 THEN NULL
-                 ELSE coalesce(cf / pcf - 1, 0.0) END AS ret FROM c
-)
-SELECT symbol, timeframe, ts, open, high, low, close, volume,
-  high - close AS buy_pressure, close - low AS sell_pressure,
-  avg(close) OVER (s ROWS 4 PRECEDING) AS sma_5, list_reduce(xs, lambda e, x: e + (2.0 / 6.0) * (x - e)) AS ema_5,
-  avg(close) OVER (s ROWS 9 PRECEDING) AS sma_10, list_reduce(xs, lambda e, x: e + (2.0 / 11.0) * (x - e)) AS ema_10,
-  avg(close) OVER (s ROWS 19 PRECEDING) AS sma_20, list_reduce(xs, lambda e, x: e + (2.0 / 21.0) * (x - e)) AS ema_20,
-  avg(close) OVER (s ROWS 49 PRECEDING) AS sma_50, list_reduce(xs, lambda e, x: e + (2.0 / 51.0) * (x - e)) AS ema_50,
-  avg(close) OVER (s ROWS 99 PRECEDING) AS sma_100, list_reduce(xs, lambda e, x: e + (2.0 / 101.0) * (x - e)) AS ema_100,
-  avg(close) OVER (s ROWS 199 PRECEDING) AS sma_200, list_reduce(xs, lambda e, x: e + (2.0 / 201.0) * (x - e)) AS ema_200,
-  max(high) OVER (s ROWS 19 PRECEDING) AS resistance, min(low) OVER (s ROWS 19 PRECEDING) AS support,
-  max(high) OVER (s ROWS 19 PRECEDING) - close AS dist_resistance, close - min(low) OVER (s ROWS 19 PRECEDING) AS dist_support,
-  close_diff,
-  CASE WHEN avg(greatest(close_diff, 0)) OVER (s ROWS 13 PRECEDING) + avg(greatest(-close_diff, 0)) OVER (s ROWS 13 PRECEDING) = 0 THEN NULL
-       ELSE 100 * avg(greatest(close_diff, 0)) OVER (s ROWS 13 PRECEDING)
-            / (avg(greatest(close_diff, 0)) OVER (s ROWS 13 PRECEDING) + avg(greatest(-close_diff, 0)) OVER (s ROWS 13 PRECEDING)) END AS rsi_14,
-  avg(volume) OVER (s ROWS 4 PRECEDING) AS volume_avg_5, avg(volume) OVER (s ROWS 19 PRECEDING) AS volume_avg_20,
-  lead(close) OVER s AS next_close,
-  CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute, CAST(isodow(ts) - 1 AS INTEGER) AS weekday,
-  ret, coalesce(stddev_samp(ret) OVER (s ROWS 9 PRECEDING), 0.0) AS volatility
-FROM r WINDOW s AS (PARTITION BY symbol, timeframe ORDER BY ts)
+{{features}}
+SELECT * FROM features
