@@ -39,3 +39,48 @@ def test_history_versions_round_trip_and_merge_again_changes_nothing(spark, sf00
     pd.testing.assert_frame_equal(first.sort_values(key).reset_index(drop=True),
                                   second.sort_values(key).reset_index(drop=True))
     assert len(first) == h.count()
+
+
+def test_csv_history_and_time_resolution(spark, tmp_path):
+    import datetime as dt
+    from tickwright.operators.history import read_candles_csv, resolve_time
+    # Made-up stored rows in the text forms a CSV export carries, including unparseable ones.
+    rows = [("aaa ", 60, "2026-03-17 13:00:00+00:00", 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2026, 3, 18)),
+            ("AAA", 60, "2026-03-17T13:01:00Z", 1.0, 1.0, 1.0, 1.0, None, dt.datetime(2026, 3, 18)),
+            ("AAA", 60, "NaT", 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2026, 3, 18))]
+    from tickwright.schemas import STORED_CANDLES
+    path = str(tmp_path / "hist_csv")
+    spark.createDataFrame(rows, STORED_CANDLES).write.option("header", True).csv(path)
+    back = read_candles_csv(spark, path)
+    assert back.schema == STORED_CANDLES and back.count() == 3
+    parsed = resolve_time(back.withColumnRenamed("bar_time", "datetime")).orderBy("ts").collect()
+    assert [r["ts"] is None for r in parsed].count(True) == 1
+    epochs = spark.createDataFrame([(1773752400,)], "`from` long")
+    assert resolve_time(epochs).first()["ts"].timestamp() == 1773752400
+    try:
+        resolve_time(spark.createDataFrame([(1,)], "x int"))
+        raise AssertionError("a frame without a time column must fail")
+    except ValueError:
+        pass
+
+
+def test_sequences_round_trip_newest_version(spark, tmp_path):
+    from tickwright.operators.features import build_features
+    from tickwright.operators.sequences import SEQUENCE_COLUMNS, prepare, read_sequences, write_sequences
+    from test_operators import random_candles
+    prep = prepare(build_features(random_candles(spark, n_series=1, n=40)), seq_len=4, test_size=0.25)
+    root = str(tmp_path / "seqs")
+    write_sequences(prep, root, "20260101_000000")
+    write_sequences(prep, root, "20260301_000000")
+    w, sc = read_sequences(spark, root)
+    assert w.columns == SEQUENCE_COLUMNS and w.count() == prep.windows.count() and sc.count() == 1
+
+
+def test_weekly_bars_can_start_on_monday(spark, sf001):
+    from tickwright.operators.ticks import to_multi_candles
+    from tickwright.sources.tables import read_table
+    ticks = read_table(spark, sf001, "ticks")
+    from pyspark.sql import functions as F
+    thu = to_multi_candles(ticks, [604800]).select(F.dayofweek("ts")).distinct().collect()
+    mon = to_multi_candles(ticks, [604800], offset_s=4 * 86400).select(F.dayofweek("ts")).distinct().collect()
+    assert {r[0] for r in thu} == {5} and {r[0] for r in mon} == {2}

@@ -122,3 +122,34 @@ def export_csv(df: DataFrame, path: str) -> None:
     """CSV export with a header, in the table's column order, time-ordered per series."""
     df.repartition("symbol", "timeframe").sortWithinPartitions("symbol", "timeframe", "ts") \
         .write.mode("errorifexists").option("header", True).csv(path)
+
+
+# Candidate names of the bar-time column, in the order they are tried.
+TIME_COLUMNS = ["from", "datetime", "timestamp", "time"]
+
+
+def resolve_time(df: DataFrame, out: str = "ts") -> DataFrame:
+    """Add ``out`` from the first present time column; fail when none is present.
+
+    Numbers are epoch seconds; text is parsed in the accepted bar-time forms
+    (and ISO timestamps); anything unparseable becomes NULL.
+    """
+    present = [c for c in TIME_COLUMNS if c in df.columns]
+    if not present:
+        raise ValueError(f"no time column among {TIME_COLUMNS}")
+    src = present[0]
+    dtype = dict(df.dtypes)[src]
+    c = F.col(f"`{src}`")
+    if dtype in ("bigint", "int", "double", "float", "smallint", "decimal"):
+        ts = F.timestamp_seconds(c.cast("long"))
+    elif dtype.startswith("timestamp"):
+        ts = c.cast("timestamp")
+    else:
+        ts = F.coalesce(parse_bar_time(c), F.try_to_timestamp(c))
+    return df.withColumn(out, ts)
+
+
+def read_candles_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Stored candle history exported as CSV with a header, read with the declared schema."""
+    from tickwright.schemas import STORED_CANDLES
+    return spark.read.schema(STORED_CANDLES).option("header", True).option("mode", "PERMISSIVE").csv(path)

@@ -74,18 +74,21 @@ def to_candles(ticks: DataFrame, timeframe: int = 300, key: str = "active_id",
     return bars.select(*cols)
 
 
-def to_multi_candles(ticks: DataFrame, sizes: Sequence[int] = BROKER_SIZES, key: str = "active_id") -> DataFrame:
+def to_multi_candles(ticks: DataFrame, sizes: Sequence[int] = BROKER_SIZES, key: str = "active_id",
+                     offset_s: int = 0) -> DataFrame:
     """Bars for many sizes at once: one pass to one-second bars, then a roll-up.
 
     Bucket start is ``epoch - epoch mod size``, so weekly bars start on a
-    Thursday (the epoch's weekday).  The roll-up orders by whole-second bar
-    starts, which are unique per asset, so it plans as a hash aggregate.
+    Thursday (the epoch's weekday); ``offset_s`` shifts every bucket edge
+    (``4 * 86400`` makes weeks start on Monday).  The roll-up orders by
+    whole-second bar starts, which are unique per asset, so it plans as a
+    hash aggregate.
     """
     secs = to_candles(ticks, 1, key, with_symbol=False).withColumn("_s", F.unix_seconds("ts"))
     size_arr = F.array(*[F.lit(int(s)) for s in sizes])
     exploded = secs.select(key, "_s", "open", "high", "low", "close", "volume", "ticks",
                            F.explode(size_arr).alias("size"))
-    return _roll_up(exploded, key)
+    return _roll_up(exploded, key, offset_s)
 
 
 def to_sized_candles(ticks: DataFrame, sizes: DataFrame, key: str = "active_id") -> DataFrame:
@@ -96,8 +99,9 @@ def to_sized_candles(ticks: DataFrame, sizes: DataFrame, key: str = "active_id")
     return _roll_up(exploded, key)
 
 
-def _roll_up(exploded: DataFrame, key: str) -> DataFrame:
-    exploded = exploded.withColumn("_b", F.col("_s") - F.pmod(F.col("_s"), F.col("size").cast("long")))
+def _roll_up(exploded: DataFrame, key: str, offset_s: int = 0) -> DataFrame:
+    shifted = F.col("_s") - F.lit(offset_s)
+    exploded = exploded.withColumn("_b", F.col("_s") - F.pmod(shifted, F.col("size").cast("long")))
     out = exploded.groupBy(key, "size", "_b").agg(
         F.min_by("open", "_s").alias("open"),
         F.max("high").alias("high"),
