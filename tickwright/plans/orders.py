@@ -337,3 +337,19 @@ def leaderboard_page(spark: SparkSession, root: str, from_pos: int = 1, to_pos:
     if country_id is None:
         return lb.filter(F.col("world_rank").between(from_pos, to_pos))
     return lb.filter((F.col("country_id") == country_id) & F.col("country_rank").between(from_pos, to_pos))
+
+
+def leaderboard_neighbours(leaderboard: DataFrame, user_id: int, near: int = 2, within_country: bool = False) -> DataFrame:
+    """One trader's standing and the traders ranked up to ``near`` places above and below.
+
+    ``leaderboard`` is the output of :func:`trader_leaderboard`.  The
+    trader's own row is a single row, joined by broadcast on a constant key.
+    """
+    rank = "country_rank" if within_country else "world_rank"
+    me = leaderboard.filter(F.col("user_id") == user_id).select(
+        F.col(rank).alias("_r"), F.col("country_id").alias("_c"), F.lit(1).alias("_one"))
+    lb = leaderboard.withColumn("_one", F.lit(1)).join(F.broadcast(me), "_one")
+    cond = F.abs(F.col(rank) - F.col("_r")) <= near
+    if within_country:
+        cond = cond & (F.col("country_id") == F.col("_c"))
+    return lb.filter(cond).drop("_one", "_r", "_c")
