@@ -171,3 +171,17 @@ def test_forming_bar_is_dropped_and_stored_row_wins(spark):
 def test_ret_rules_for_zero_prices(spark):
     got = [r["ret"] for r in build_features(candles(spark, [0.0, 0.0, 5.0, 10.0])).orderBy("ts").collect()]
     assert got[0] == 0 and got[1] == 0 and got[2] is None and math.isclose(got[3], 1.0)
+
+
+def test_label_horizon_and_split_gap(spark):
+    closes = [100 + (i % 7) + 0.5 * (i % 3) for i in range(94)]
+    feats = build_features(candles(spark, closes))
+    one = prepare(feats, seq_len=2, test_size=0.3, horizon=1).windows.orderBy("end_ts").collect()
+    # With horizon 1 the label is the close right after the window's last bar.
+    by_ts = {r["ts"].replace(tzinfo=None): r["close"] for r in feats.collect()}
+    for w in one[:5]:
+        nxt = w["end_ts"].replace(tzinfo=None) + dt.timedelta(minutes=1)
+        assert w["y_raw"] == pytest.approx(by_ts[nxt])
+    gapped = prepare(feats, seq_len=2, test_size=0.3, gap=3).windows
+    counts = {r["split"]: r["count"] for r in gapped.groupBy("split").count().collect()}
+    assert counts == {"train": 62, "test": 25}
