@@ -18,6 +18,7 @@ from tickwright.operators.ranking import rank_desc
 from tickwright.operators.sequences import FEATURES, prepare
 from tickwright.operators.ticks import to_candles
 from tickwright.schemas import CANDLES, TICKS
+from tickwright.session import cut_lineage
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -133,7 +134,9 @@ def test_incremental_update_equals_full_rebuild(spark):
     once = update_features(old, new)
     got = once.toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)[FEATURE_COLUMNS]
     pd.testing.assert_frame_equal(got, full[FEATURE_COLUMNS], rtol=1e-9, atol=1e-9)
-    twice = update_features(once, new).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)[FEATURE_COLUMNS]
+    # The updated set is stored as a table before the same bars arrive again.
+    stored = cut_lineage(once)
+    twice = update_features(stored, new).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)[FEATURE_COLUMNS]
     pd.testing.assert_frame_equal(twice, got, rtol=1e-12, atol=1e-12)
 
 
