@@ -5,7 +5,8 @@ the threshold.  Shingles are ranked from rare to common, so two sets that
 link share at least one of their first few shingles (their prefixes).
 Documents with the same prefix and set size form a group, groups that share a
 prefix shingle become candidate pairs, and the members of candidate pairs are
-verified on their whole texts.
+first held against short signatures of their sets, which prove most others
+too different, and then verified on their whole texts.
 
 Large groups of near copies would make very many pairs, although a few links
 already connect them.  The join therefore runs twice: first each group is
@@ -33,6 +34,8 @@ SKETCH_SIZE = 1 << 20
 _SKETCH_PARTS = 64
 #: Prefix shingles that one task compares, on average.
 TASK_SHINGLES = 2_000_000
+#: Bits of a set's signature.
+SIGNATURE_BITS = 2048
 
 
 def count_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -80,6 +83,14 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(running[first]).view(np.int64)
 
 
+def _signatures(h: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """Per text, whether an odd number of its shingles falls on each bit."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = owner * SIGNATURE_BITS + (h >> np.uint64(40)).astype(np.int64) % SIGNATURE_BITS
+    odd = np.bincount(at, minlength=(len(first) - 1) * SIGNATURE_BITS) & 1
+    return [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(-1, SIGNATURE_BITS), axis=1)]
+
+
 def _set_table(docs: DataFrame, level: np.ndarray, size: int, percent: int) -> DataFrame:
     """Per document the size and identity of its set, and its prefix."""
     shared = docs.sparkSession.sparkContext.broadcast(level)
@@ -101,9 +112,10 @@ def _set_table(docs: DataFrame, level: np.ndarray, size: int, percent: int) -> D
                 one, two = (_sums(mix(h ^ np.uint64(k)), first) for k in (1, 2))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": piece.column("doc_id"), "n": pa.array(n, pa.int64()), "set_a": one, "set_b": two,
-                    "prefix": pa.array(prefixes, pa.binary())})
+                    "prefix": pa.array(prefixes, pa.binary()),
+                    "signature": pa.array(_signatures(h, first), pa.binary())})
 
-    return docs.mapInArrow(describe, "doc_id long, n long, set_a long, set_b long, prefix binary")
+    return docs.mapInArrow(describe, "doc_id long, n long, set_a long, set_b long, prefix binary, signature binary")
 
 
 def _deal(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -119,6 +131,8 @@ def _deal(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             place = np.minimum(place, 65535).astype(np.uint16)  # a lower place only weakens the filter
             task = ((token & np.uint64(0xFFFFFFFF)) % np.uint64(tasks)).astype(np.int64)
             order = np.argsort(task, kind="stable")
+            # Half of each number tells the shingles of one task apart; a rare mix-up only adds a pair to verify.
+            token = (token >> np.uint64(26)).astype(np.uint32)
             token, owner, place, task = token[order], owner[order], place[order], task[order]
             cuts = np.searchsorted(task, np.arange(tasks + 1))
             for t in np.flatnonzero(np.diff(cuts)):
@@ -142,7 +156,7 @@ def _compare(percent: int, each_with_each: bool) -> Callable[[Iterator[pa.Record
         tokens, places, groups = [], [], []
         for batch in batches:
             for x, p, g in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-                tokens.append(np.frombuffer(x, np.uint64))
+                tokens.append(np.frombuffer(x, np.uint32))
                 places.append(np.frombuffer(p, np.uint16))
                 table = np.frombuffer(g, np.int64).reshape(4, -1)
                 groups.append(np.repeat(table[:3], table[3], axis=1))
@@ -176,14 +190,30 @@ def _compare(percent: int, each_with_each: bool) -> Callable[[Iterator[pa.Record
 
 def _candidates(sets: DataFrame, groups: DataFrame, tasks: int, percent: int, each_with_each: bool) -> DataFrame:
     """Pairs ``(a, b)`` of group leads; ``groups`` has ``lead`` and the ``part`` it is already connected to."""
-    source = sets.join(groups, F.col("doc_id") == F.col("lead")).select("lead", "n", "part", "prefix")
+    groups = stored(groups, "groups")
+    source = sets.join(broadcast_if_small(groups, groups.count()), F.col("doc_id") == F.col("lead")).select("lead", "n", "part", "prefix")
     dealt = source.mapInArrow(_deal(tasks), "task int, tokens binary, places binary, groups binary")
     return dealt.repartition(tasks, "task").mapInArrow(_compare(percent, each_with_each), "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose signatures differ in so many bits that too few shingles can be common."""
+    def check(batches):
+        for batch in batches:
+            a, b, n = (np.asarray(batch.column(i), np.int64) for i in range(3))
+            one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(len(a), -1) for i in (3, 4))
+            most = (n - np.bitwise_count(one ^ two).sum(1, dtype=np.int64)) // 2
+            keep = (100 + percent) * most >= percent * n
+            yield pa.RecordBatch.from_pydict({"a": a[keep], "b": b[keep]})
+
+    one, two = (sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("signature").alias(f"signature_{x}")) for x in "ab")
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", F.col("n_a") + F.col("n_b"), "signature_a", "signature_b")
+    return both.mapInArrow(check, "a long, b long")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs whose whole sets are similar enough."""
-    pairs = stored(pairs, "pairs")
+    pairs = stored(_plausible(pairs, sets, percent), "pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
     texts = docs.join(broadcast_if_small(ids, ids.count()), F.col("doc_id") == F.col("id")).select("id", "text")
     texts = stored(texts.dropDuplicates(["id"]), "texts")
@@ -224,7 +254,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     groups = classes.groupBy("prefix_id", "n").agg(F.min("rep").alias("lead"))
     inside = classes.join(groups, ["prefix_id", "n"]).where("rep <> lead").select(F.col("lead").alias("a"), F.col("rep").alias("b"))
     near = _candidates(sets, groups.select("lead", F.col("lead").alias("part")), tasks, percent, False)
-    links = stored(_verified(near.union(inside), docs, size, percent), "links")
+    links = stored(_verified(near.union(inside), sets, docs, size, percent), "links")
     parts = connected_components(links)
 
     placed = classes.join(parts, F.col("rep") == F.col("node"), "left").select(
@@ -234,7 +264,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     member = placed.join(groups, ["prefix_id", "n", "part"]).select("lead", "rep", "part")
     far = _candidates(sets, groups.select("lead", "part"), tasks, percent, True)
     far = far.join(member.toDF("a", "rep_a", "part_a"), "a").join(member.toDF("b", "rep_b", "part_b"), "b")
-    more = _verified(far.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")), docs, size, percent)
+    more = _verified(far.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")), sets, docs, size, percent)
     final = connected_components(links.union(more))
 
     placed = placed.join(final, F.col("rep") == F.col("node"), "left").select(
