@@ -34,8 +34,8 @@ SKETCH_SIZE = 1 << 20
 _SKETCH_PARTS = 64
 #: Prefix shingles that one task compares, on average.
 TASK_SHINGLES = 2_000_000
-#: Bits of a set's signature.
-SIGNATURE_BITS = 2048
+#: Bits of the smallest signature; a set of more than half as many shingles gets the next powers of two.
+SIGNATURE_BITS = 512
 
 
 def count_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -83,12 +83,17 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(running[first]).view(np.int64)
 
 
-def _signatures(h: np.ndarray, first: np.ndarray) -> list[bytes]:
-    """Per text, whether an odd number of its shingles falls on each bit."""
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    at = owner * SIGNATURE_BITS + (h >> np.uint64(40)).astype(np.int64) % SIGNATURE_BITS
-    odd = np.bincount(at, minlength=(len(first) - 1) * SIGNATURE_BITS) & 1
-    return [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(-1, SIGNATURE_BITS), axis=1)]
+def _signature(h: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit; there are at least two bits for each shingle."""
+    bits = max(SIGNATURE_BITS, 1 << (2 * len(h) - 1).bit_length()) if len(h) else SIGNATURE_BITS
+    odd = np.bincount((h & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits that differ; the longer signature is folded to the length of the shorter one."""
+    one, two = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(one ^ np.bitwise_xor.reduce(two.reshape(-1, len(one)), axis=0)).sum())
 
 
 def _set_table(docs: DataFrame, level: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -113,7 +118,7 @@ def _set_table(docs: DataFrame, level: np.ndarray, size: int, percent: int) -> D
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": piece.column("doc_id"), "n": pa.array(n, pa.int64()), "set_a": one, "set_b": two,
                     "prefix": pa.array(prefixes, pa.binary()),
-                    "signature": pa.array(_signatures(h, first), pa.binary())})
+                    "signature": pa.array([_signature(h[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary())})
 
     return docs.mapInArrow(describe, "doc_id long, n long, set_a long, set_b long, prefix binary, signature binary")
 
@@ -201,8 +206,8 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def check(batches):
         for batch in batches:
             a, b, n = (np.asarray(batch.column(i), np.int64) for i in range(3))
-            one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(len(a), -1) for i in (3, 4))
-            most = (n - np.bitwise_count(one ^ two).sum(1, dtype=np.int64)) // 2
+            apart = [differing_bits(x, y) for x, y in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())]
+            most = (n - np.array(apart, np.int64)) // 2
             keep = (100 + percent) * most >= percent * n
             yield pa.RecordBatch.from_pydict({"a": a[keep], "b": b[keep]})
 
