@@ -185,3 +185,26 @@ def test_label_horizon_and_split_gap(spark):
     gapped = prepare(feats, seq_len=2, test_size=0.3, gap=3).windows
     counts = {r["split"]: r["count"] for r in gapped.groupBy("split").count().collect()}
     assert counts == {"train": 62, "test": 25}
+
+
+def test_equal_totals_share_a_rank_in_any_order(spark):
+    from tickwright.operators.ranking import rank_desc
+    rows = [(1, 0.1), (1, 0.2), (1, 0.3), (2, 0.3), (2, 0.2), (2, 0.1), (3, 0.7)]
+    total = spark.createDataFrame(rows, "user_id long, profit double").groupBy("user_id").agg(
+        F.sum(F.col("profit").cast("decimal(28,10)")).alias("total"))
+    assert {r.user_id: r["rank"] for r in rank_desc(total, "total").collect()} == {1: 2, 2: 2, 3: 1}
+
+
+def test_sale_bid_of_equal_strikes_is_null_not_an_error(spark):
+    from tickwright.operators.positions import sale_bid
+    row = spark.createDataFrame([(2.0, 1.0, 1.0, 5.0, 6.0), (1.5, 1.0, 2.0, 4.0, 2.0)], "k double, l double, u double, bl double, bu double")
+    assert [r[0] for r in row.select(sale_bid(*map(F.col, ("k", "l", "u", "bl", "bu")))).collect()] == [None, 3.0]
+
+
+def test_report_without_a_new_run_is_the_old_one_and_appended_rows_read_back(spark, odd):
+    from tickwright.operators.reports import append_report, read_report
+    from tickwright.sources.tables import read_table
+    old = read_report(read_table(spark, odd, "run_reports"))
+    assert append_report(old, old.limit(0).select("run_at")).count() == old.count()
+    stored = old.limit(1).withColumn("params", F.to_json(F.create_map(F.lit("seq_len"), F.lit("288"))))
+    assert read_report(stored).first().params == {"seq_len": "288"}

@@ -239,24 +239,12 @@ def live_deals(spark: SparkSession, root: str, active_id: int | None = None, pro
                     "user_id", "country_id", "created_at")
 
 
-def approx_distinct_traders(spark: SparkSession, root: str, exact_below: int = 150) -> DataFrame:
-    """Approximate distinct traders per asset and day (HyperLogLog++, 2% relative error).
-
-    Small groups, where a sketch may be off by one, are recounted exactly:
-    a second pass over only the deals of groups whose estimate is below
-    ``exact_below``.
-    """
+def approx_distinct_traders(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct traders per asset and day, by a theta sketch that is exact for small groups."""
     d = deals(_log(spark, root, *DEAL_FEEDS), asset_names(read_table(spark, root, "instrument_catalog")))
-    d = d.withColumn("day", F.to_date("created_at"))
-    keys = ["active_id", "day"]
-    est = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("deals"),
-                               F.approx_count_distinct("user_id", 0.02).alias("approx"))
-    small = est.filter(F.col("approx") < exact_below).select(*keys)
-    exact = d.join(small, keys, "left_semi").filter(F.col("user_id").isNotNull()).select(*keys, "user_id").distinct() \
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-    out = est.join(exact, keys, "left")
-    traders = F.when(F.col("approx") < exact_below, F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("approx"))
-    return out.select(*keys, "deals", traders.cast("long").alias("traders"))
+    return d.groupBy("active_id", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", 12)), F.lit(0)).cast("long").alias("traders"))
 
 
 def deal_volume_by_country(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tickwright.functions.expiry import (digital_order_expiry, digital_strike_ex
                                          option_type_of)
 from tickwright.functions.instrument import new_code, old_code, recorded_minutes, recorded_side, side_letter
 from tickwright.functions.pricing import profit_from_ask, truncate_int
-from tickwright.functions.timecols import epoch_seconds, from_seconds
+from tickwright.functions.timecols import epoch_seconds, from_seconds, epoch_fraction
 from tickwright.operators import positions as pos_ops
 from tickwright.operators.asof import asof_join
 from tickwright.operators.ranking import rank_desc
@@ -242,14 +242,15 @@ def trader_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     o = requests(spark, root)
     m = _log(spark, root, "option", "socket-option-closed", "position-changed")
     s = settlements_by_user(o, m)
-    tot = s.groupBy("user_id").agg(F.sum("profit").alias("total_pnl"))
+    # Decimals add up the same in any order, so equal totals share a rank.
+    tot = s.groupBy("user_id").agg(F.sum(F.col("profit").cast("decimal(28,10)")).alias("total_pnl"))
     traders = read_table(spark, root, "traders").select("user_id", "country_id")
     # One row per trader: materialised once so both rankings reuse it.
     tot = cut_lineage(tot.join(traders, "user_id", "left"))
     ranked = rank_desc(tot, "total_pnl", out="world_rank")
     ranked = rank_desc(ranked, "total_pnl", ["country_id"], out="country_rank")
     country = F.when(F.col("country_id").isNotNull(), F.col("country_rank"))
-    return ranked.select("user_id", "country_id", "total_pnl", "world_rank", country.alias("country_rank"))
+    return ranked.select("user_id", "country_id", F.col("total_pnl").cast("double"), "world_rank", country.alias("country_rank"))
 
 
 def trader_daily_pnl(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +320,7 @@ def orders_in_closed_market(spark: SparkSession, root: str) -> DataFrame:
     is_bin = F.col("catalog").isin("turbo", "binary")
     reason = (F.when(F.col("_listed").isNull(), "unlisted")
               .when(is_bin & ~binary_open(), "disabled")
-              .when(~is_bin & ~open_by_schedule("schedule", F.col("t")), "outside_schedule"))
+              .when(~is_bin & ~open_by_schedule("schedule", epoch_fraction("sent_at")), "outside_schedule"))
     return j.select("request_id", "instrument_type", "active_id", reason.alias("reason")).filter(
         F.col("reason").isNotNull())
 

@@ -15,7 +15,7 @@ j AS (
     CASE WHEN listed IS NULL THEN 'unlisted'
          WHEN cat IN ('turbo', 'binary') AND NOT coalesce(enabled AND NOT is_suspended, false) THEN 'disabled'
          WHEN cat NOT IN ('turbo', 'binary')
-              AND NOT coalesce(len(list_filter(schedule, lambda iv: iv.open < t AND t < iv.close)) > 0, false) THEN 'outside_schedule'
+              AND NOT coalesce(len(list_filter(schedule, lambda iv: iv.open < epoch(sent_at) AND epoch(sent_at) < iv.close)) > 0, false) THEN 'outside_schedule'
     END AS reason
   FROM j
 )

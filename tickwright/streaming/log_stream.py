@@ -1,9 +1,7 @@
 """The socket log read as a stream.
 
-Rows are validated exactly as in batch.  Replays repeat ``(session, seq)``
-with identical content, including ``received_at``, so they are dropped
-with a watermark on ``received_at``: the dedupe state only holds keys
-younger than the watermark delay.  Each micro-batch is delivered through
+Rows are validated exactly as in batch, however late they arrive.  Replays
+repeat ``(session, seq)`` and are dropped when the decoded rows are read.  Each micro-batch is delivered through
 ``foreachBatch`` into a folder named after its batch id; a batch replayed
 after a restart finds its committed output (a ``_SUCCESS`` marker) and is
 skipped, and readers drop rows repeated across attempts, so each message
@@ -33,12 +31,12 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return r.parquet(path)
 
 
-def decoded_stream(raw: DataFrame, replay_delay: str = "1 hour") -> DataFrame:
-    """Valid messages and quarantined lines of a streaming log, replays dropped.
+def decoded_stream(raw: DataFrame) -> DataFrame:
+    """Valid messages and quarantined lines of a streaming log, replays included.
 
     Output has the decoded columns plus ``reason`` (NULL for valid rows).
     """
-    p = _parsed(raw).withWatermark("received_at", replay_delay).dropDuplicatesWithinWatermark(["session", "seq"])
+    p = _parsed(raw)
     ok = F.coalesce(_valid(), F.lit(False))
     return p.select(
         "session", "seq", "received_at", "raw",
@@ -107,8 +105,9 @@ def deliver_deals(spark: SparkSession, source: str, names: DataFrame, sink: Call
                   product: str | None = None):
     """Stream the three live deal feeds and hand each micro-batch to ``sink(batch, batch_id)``.
 
-    Replays are dropped within the watermark and the checkpoint records
-    which batches were delivered, so with a sink that is idempotent per
+    The state remembers every ``(session, seq)`` of a deal, so replays are
+    dropped and late deals are not.  The checkpoint records which batches
+    were delivered, so with a sink that is idempotent per
     ``batch_id`` every deal reaches it once, across restarts.  ``names`` is
     the (small) asset-name table joined to every batch.
     """
@@ -116,7 +115,7 @@ def deliver_deals(spark: SparkSession, source: str, names: DataFrame, sink: Call
 
     raw = read_log_stream(spark, source, max_files_per_trigger)
     p = _parsed(raw).filter(_valid() & F.col("name").isin(DEAL_FEEDS))
-    p = p.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["session", "seq"])
+    p = p.dropDuplicates(["session", "seq"])
     d = deals(p.select("session", "seq", "received_at", "name", "v"), names)
     if active_id is not None:
         d = d.filter(F.col("active_id") == active_id)

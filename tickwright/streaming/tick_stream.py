@@ -38,7 +38,7 @@ def late_tick_count(ticks: DataFrame, lateness_s: int = 600) -> DataFrame:
 
 def bars_stream(ticks: DataFrame, timeframe: int = 60, lateness_s: int = 600) -> DataFrame:
     """Streaming bars: use append mode for closed bars only, update mode for the forming bar."""
-    t = ticks.filter(_lag_ok(lateness_s) & (F.col("price") > 0))
+    t = ticks.filter(_lag_ok(lateness_s) & ~F.isnan("price") & (F.col("price") > 0))
     t = t.withWatermark("ts", f"{lateness_s} seconds").dropDuplicatesWithinWatermark(["tick_id"])
     order = F.struct("ts", "tick_id")
     g = t.groupBy("active_id", F.window("ts", f"{timeframe} seconds").alias("w")).agg(
