@@ -49,21 +49,18 @@ def count_shingles(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
                 h, _ = shingles(word_table(piece.column("text"), BLANK_SEPARATED), size)
                 counts += np.bincount((h & np.uint64(SKETCH_SIZE - 1)).astype(np.int64), minlength=SKETCH_SIZE)
         for i, own in enumerate(counts.reshape(_SKETCH_PARTS, part)):
-            if own.any():
-                used = np.flatnonzero(own)
-                yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "at": [used.astype("<i4").tobytes()],
-                                                  "n": [own[used].astype("<i8").tobytes()]})
+            if own.any():  # most counts of one task are small, so they go in as few bytes as the largest needs
+                yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "n": [own.astype(np.min_scalar_type(own.max())).tobytes()]})
 
     def add(batches):
         total = {}
         for batch in batches:
-            for i, at, n in zip(*(c.to_pylist() for c in batch.columns)):
-                own = total.setdefault(i, np.zeros(part, np.int64))
-                own[np.frombuffer(at, "<i4")] += np.frombuffer(n, "<i8")
+            for i, n in zip(*(c.to_pylist() for c in batch.columns)):
+                total[i] = total.get(i, 0) + np.frombuffer(n, f"u{len(n) // part}").astype(np.int64)
         for i, own in total.items():
             yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "n": [own.tobytes()]})
 
-    counted = docs.select("text").mapInArrow(count, "part int, at binary, n binary")
+    counted = docs.select("text").mapInArrow(count, "part int, n binary")
     counts = np.zeros((_SKETCH_PARTS, part), np.int64)
     for i, n in counted.repartition(_SKETCH_PARTS, "part").mapInArrow(add, "part int, n binary").collect():
         counts[i] = np.frombuffer(n, np.int64)
