@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickwright.operators.asof import asof_join
 from tickwright.operators.ema import add_ema
 from tickwright.operators.features import FEATURE_COLUMNS, build_features
-from tickwright.operators.incremental import update_features
+from tickwright.operators.incremental import changed_rows, update_features
 from tickwright.operators.ranking import rank_desc
 from tickwright.operators.sequences import FEATURES, prepare
 from tickwright.operators.ticks import to_candles
@@ -134,8 +134,15 @@ def test_incremental_update_equals_full_rebuild(spark):
     once = update_features(old, new)
     got = once.toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)[FEATURE_COLUMNS]
     pd.testing.assert_frame_equal(got, full[FEATURE_COLUMNS], rtol=1e-9, atol=1e-9)
+    # What an update writes: the new rows, and the last old row of each series, which now knows the next close.
+    changed = changed_rows(old, new).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    ends = old.groupBy("symbol").agg(F.max("ts").alias("end")).toPandas().set_index("symbol")["end"]
+    want = got[got["ts"] >= got["symbol"].map(ends)].reset_index(drop=True)
+    assert len(changed) == new.count() + 2
+    pd.testing.assert_frame_equal(changed[FEATURE_COLUMNS], want, rtol=1e-12, atol=1e-12)
     # The updated set is stored as a table before the same bars arrive again.
     stored = cut_lineage(once)
+    assert changed_rows(stored, new).isEmpty()
     twice = update_features(stored, new).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)[FEATURE_COLUMNS]
     pd.testing.assert_frame_equal(twice, got, rtol=1e-12, atol=1e-12)
 

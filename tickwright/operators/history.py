@@ -111,11 +111,17 @@ def write_history(candles: DataFrame, root: str, version: str | None = None) ->
     return version
 
 
+def newest_version(df: DataFrame) -> DataFrame:
+    """Rows of the newest ``version`` of a table partitioned by it.
+
+    The version is looked up first, so the scan opens its files alone.
+    """
+    return df.filter(F.col("version") == F.lit(df.agg(F.max("version")).first()[0]))
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The newest stored version of the candle history."""
-    df = spark.read.option("basePath", root).parquet(root)
-    newest = df.agg(F.max("version").alias("_v"))
-    return df.join(F.broadcast(newest), F.col("version") == F.col("_v"), "left_semi").select(*CANDLE_COLUMNS)
+    return newest_version(spark.read.option("basePath", root).parquet(root)).select(*CANDLE_COLUMNS)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -31,8 +31,8 @@ def feature_state(features: DataFrame, context_rows: int = CONTEXT_ROWS) -> tupl
     return context, seeds
 
 
-def update_features(features: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """The feature table after appending ``new_bars`` (candle rows) to ``features``."""
+def _changes(features: DataFrame, new_bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last stored row of each extended series with the close that follows it, and the new feature rows."""
     context, seeds = feature_state(features)
     fresh = new_bars.select(*CANDLE).join(features.select(*SERIES, "ts"), SERIES + ["ts"], "left_anti")
     # Only bars after a series' last stored row extend it; a brand-new series starts from scratch.
@@ -44,15 +44,23 @@ def update_features(features: DataFrame, new_bars: DataFrame) -> DataFrame:
     new_rows = computed.filter(F.col("_new")).drop("_new")
     new_rows = add_ema(new_rows, SERIES, "timeframe", DEFAULT_SPANS, seed=seeds)
     first_new = fresh.groupBy(*SERIES).agg(F.min_by("close", "ts").alias("_next"))
-    last_old = features.join(seeds.select(*SERIES, F.col("_last_ts").alias("ts")), SERIES + ["ts"], "left_semi")
-    patched = last_old.join(first_new, SERIES, "left").withColumn(
-        "next_close", F.coalesce(F.col("next_close"), F.col("_next"))).drop("_next")
-    untouched = features.join(seeds.select(*SERIES, F.col("_last_ts").alias("ts")), SERIES + ["ts"], "left_anti")
-    return untouched.select(*FEATURE_COLUMNS).unionByName(patched.select(*FEATURE_COLUMNS)).unionByName(
-        new_rows.select(*FEATURE_COLUMNS))
+    ends = seeds.select(*SERIES, F.col("_last_ts").alias("ts")).join(first_new, SERIES)
+    return ends, new_rows.select(*FEATURE_COLUMNS)
+
+
+def _continued(features: DataFrame, ends: DataFrame, how: str) -> DataFrame:
+    """Stored rows, the last of each extended series with its ``next_close``."""
+    return features.join(ends, SERIES + ["ts"], how).withColumn(
+        "next_close", F.coalesce("next_close", "_next")).select(*FEATURE_COLUMNS)
+
+
+def update_features(features: DataFrame, new_bars: DataFrame) -> DataFrame:
+    """The feature table after appending ``new_bars`` (candle rows) to ``features``."""
+    ends, new_rows = _changes(features, new_bars)
+    return _continued(features, ends, "left").unionByName(new_rows)
 
 
 def changed_rows(features: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """Only the rows an update writes: the patched last row per series and the new rows."""
-    updated = update_features(features, new_bars)
-    return updated.join(features, FEATURE_COLUMNS, "left_anti")
+    """Only the rows an update writes: the last stored row of each extended series and the new rows."""
+    ends, new_rows = _changes(features, new_bars)
+    return _continued(features, ends, "inner").unionByName(new_rows)
