@@ -14,7 +14,7 @@ from tickwright.operators import lstm
 from tickwright.operators.reports import parse_params
 from tickwright.operators.training import ModelConfig, per_series_models, predict_windows, train
 from tickwright.plans import message_log, tick_bars
-from tickwright.plans.forecasting import run_report_history, window_metrics
+from tickwright.plans.forecasting import run_report_history, score_and_report, window_metrics
 from tickwright.schemas import FEED_CANDLES
 from tickwright.sources.backfill import fetch_pages, page_plan
 
@@ -88,6 +88,15 @@ def test_parameter_text_forms(spark):
     assert got[2] == {} and got[3] == {}
 
 
+def test_saved_predictions_give_the_reported_errors(spark, sf001, tmp_path):
+    folder = str(tmp_path / "model")
+    report = score_and_report(spark, sf001, ModelConfig(units=(4, 4, 4), epochs=1), model_dir=folder)
+    row = report.filter("best_loss is not null").first()
+    again = window_metrics(spark.read.parquet(f"{folder}/predictions")).first()
+    assert [again[c] for c in ("mae", "rmse", "rmse_orig")] == pytest.approx([row[c] for c in ("mae", "rmse", "rmse_orig")])
+    assert not spark.read.parquet(f"{folder}/weights").isEmpty()
+
+
 def test_run_report_history_ranks_and_types(spark, sf001):
     pdf = run_report_history(spark, sf001).toPandas()
     assert pdf["params"].map(lambda m: isinstance(m, (dict, list))).all()
