@@ -169,6 +169,39 @@ def test_main_text_leaves_out_what_is_around_it(spark):
     assert {r[0]: len(r[1]) for r in extract_main_text(pages).select("row.page_id", "text").collect()} == {1: len(main_text(page)), 2: 0}
 
 
+STORY = "<h1>Head</h1><p>The story itself, told in a sentence that is long enough.</p>"
+STORY_TEXT = "Head\nThe story itself, told in a sentence that is long enough."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout has-sidebar"><article>{STORY}</article></div>',
+    f'<div class="page sidebar-right"><main><article>{STORY}</article></main><div class="sidebar">Other things to read</div></div>',
+    f'<article class="post-7 post tag-search category-privacy">{STORY}</article>',
+    f'<div class="post tag-search">{STORY}</div>',
+    f'<form id="login-form"><article>{STORY}</article></form>',
+])
+def test_layout_and_topic_names_do_not_hide_the_article(page):
+    assert main_text(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize("extra", [
+    '<div class="ad">Buy one of these now, and get another one for half of the price.</div>',
+    "<form>Your name and address, please, so that we can write to you.</form>",
+    '<aside><div class="content">More stories that you may want to read after this.</div></aside>',
+    '<div id="comments"><article class="comment"><p class="text">I liked it.</p></article></div>',
+    '<section class="related"><article>Another story</article></section>',
+])
+def test_boilerplate_inside_the_article_is_left_out(extra):
+    assert main_text(f'<main class="content"><article class="post">{STORY}{extra}</article></main>') == STORY_TEXT
+    assert main_text(f'<main class="content"><article class="post">{STORY}</article>{extra}</main>') == STORY_TEXT
+    assert main_text(f'<main class="content">{STORY}{extra}</main>') == STORY_TEXT
+
+
+def test_all_posts_of_a_list_are_kept():
+    posts = "".join(f'<article class="post tag-search">{STORY}</article>' for _ in range(3))
+    assert main_text(f'<div class="search-results">{posts}</div>') == "\n".join([STORY_TEXT] * 3)
+
+
 def test_cut_has_the_least_cost():
     dice = random.Random(6)
     for _ in range(40):

@@ -36,15 +36,22 @@ HIDDEN = frozenset("script style template noscript iframe object svg math head t
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 
-#: Evidence for content (above 0) or boilerplate (below 0) from the elements around a block, in log-odds.
-ELEMENT_EVIDENCE = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0}
+#: Evidence for content from the elements around a block, in log-odds; it adds up.
+ELEMENT_EVIDENCE = {"article": 4.0, "main": 3.0}
+#: Elements that are boilerplate with all they hold.
+BOILERPLATE_ELEMENTS = frozenset("nav footer aside menu dialog".split())
 #: Words in class, id and role attributes that name boilerplate, and content.
 BOILERPLATE_NAMES = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|foot|gdpr|login|masthead|menu|"
     r"modal|nav\w*|newsletter|notice|pager|pagination|popup|privacy|promo\w*|related|replies|respond|search|share|sharing|sidebar|"
     r"signup|skip|social|sponsor\w*|subscribe|tags|toolbar|widget|complementary|contentinfo|navigation)($|[\s_-])", re.I)
 CONTENT_NAMES = re.compile(r"(^|[\s_-])(article|body|content|entry|main|post|story|text)($|[\s_-])", re.I)
-BOILERPLATE_NAME_EVIDENCE, CONTENT_NAME_EVIDENCE = -9.0, 2.0
+#: Names that say what an element has beside it, and what a post is about; neither says what the element is.
+_BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|with)-\S*", re.I)
+_TOPICS = re.compile(r"(?:^|(?<=\s))(?:tag|category)-\S*", re.I)
+_POST = re.compile(r"(?:^|\s)h?(?:post|entry)(?:\s|$)", re.I)
+#: Evidence of all boilerplate, whatever is around it, and of each name for content.
+BOILERPLATE_EVIDENCE, CONTENT_NAME_EVIDENCE = -9.0, 2.0
 #: Evidence from a block itself: start value, per share of linked text, and up to the last for long texts.
 START_EVIDENCE, LINK_EVIDENCE, LENGTH_EVIDENCE = -0.5, -4.0, 2.0
 #: Cost of telling apart blocks that follow each other, and that share a parent element.
@@ -63,37 +70,71 @@ class Block:
     parent: int      # number of the element that holds it
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class _Element:
     name: str
     number: int
-    evidence: float
-    hidden: bool
-    linked: bool
-
-
-def _evidence(name: str, attributes: str, outer: _Element) -> float:
-    """Evidence of an element on top of that around it; a header outside the article counts as boilerplate."""
-    found = ELEMENT_EVIDENCE.get(name, 0.0)
-    if name == "header" and outer.evidence < ELEMENT_EVIDENCE["article"]:
-        found = ELEMENT_EVIDENCE["nav"]
+    outer: _Element | None
+    hidden: bool = False
+    linked: bool = False
+    content: float = 0.0      # evidence for content, with that of the elements around it
+    excluded: bool = False    # it is or lies in an element that is always boilerplate
+    named: bool = False       # it looks like boilerplate, unless it holds the leading article
+    owner: _Element | None = None  # the article or main that its text counts for; the page itself if there is none
+    own_text: int = 0         # characters outside links that count for it
+    leading: bool = False     # it is or holds the leading article
+    boilerplate: bool = False
+
+
+def _judge(element: _Element, attributes: str) -> None:
+    """Note what an element's name and attributes say; a header outside the article counts as boilerplate."""
+    name, outer = element.name, element.outer
+    element.content = outer.content + ELEMENT_EVIDENCE.get(name, 0.0)
+    element.excluded = outer.excluded or name in BOILERPLATE_ELEMENTS or (name == "header" and outer.content < ELEMENT_EVIDENCE["article"])
+    element.named = name == "form"
     if "=" in attributes and name not in ("html", "body"):
         for names in _NAMES.findall(attributes):
-            text = "".join(names)
-            found += BOILERPLATE_NAME_EVIDENCE if BOILERPLATE_NAMES.search(text) else CONTENT_NAME_EVIDENCE if CONTENT_NAMES.search(text) else 0.0
-    return found
+            text = _BESIDE.sub("", "".join(names))
+            if name == "article" or _POST.search(text):
+                text = _TOPICS.sub("", text)
+            if BOILERPLATE_NAMES.search(text):
+                element.named = True
+            elif CONTENT_NAMES.search(text):
+                element.content += CONTENT_NAME_EVIDENCE
+    if name in ELEMENT_EVIDENCE and not element.excluded:
+        element.owner = element
+    elif outer.owner and not element.excluded and not element.named:
+        element.owner = outer.owner
+
+
+def _mark_boilerplate(elements: list[_Element]) -> None:
+    """Mark boilerplate and all inside it.
+
+    The leading article is the article or main with the most text of its own.
+    Names such as "sidebar-right" on it or around it describe the layout, so
+    they do not make it boilerplate; on other elements they do, even if
+    these hold articles, as comments and teasers often are.
+    """
+    leader = max(elements, key=lambda e: e.own_text)
+    while leader:
+        leader.leading, leader = True, leader.outer
+    for e in elements[1:]:
+        e.boilerplate = e.outer.boilerplate or e.excluded or (e.named and not e.leading)
 
 
 def page_blocks(page: str) -> list[Block]:
     """Cut a page into its visible blocks of text, in order; unclosed and stray tags are allowed."""
-    stack, blocks, parts, linked = [_Element("", 0, 0.0, False, False)], [], [], 0
-    number = at = 0
+    root = _Element("", 0, None)
+    root.owner = root
+    stack, elements, blocks, parts, linked, at = [root], [root], [], [], 0, 0
 
     def close_block() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, stack[-1].evidence, stack[-1].number))
+            blocks.append((text, linked, stack[-1]))
+            if owner := stack[-1].owner:
+                owner.own_text += max(0, len(text) - linked)
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -120,9 +161,12 @@ def page_blocks(page: str) -> list[Block]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in (name, "ul", "ol", "table", "div", "article", "section")), 0)
                 if depth and stack[depth].name == name:
                     del stack[depth:]
-            outer, number = stack[-1], number + 1
+            outer = stack[-1]
             hidden = outer.hidden or name in HIDDEN or bool(_CONCEALED.search(token[3]))
-            stack.append(_Element(name, number, outer.evidence + _evidence(name, token[3], outer), hidden, outer.linked or name == "a"))
+            element = _Element(name, len(elements), outer, hidden, outer.linked or name == "a")
+            _judge(element, token[3])
+            stack.append(element)
+            elements.append(element)
             if name in RAW:
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
                 if not hidden:
@@ -130,7 +174,8 @@ def page_blocks(page: str) -> list[Block]:
                 at = end.start() if end else len(page)
     add(page[at:])
     close_block()
-    return blocks
+    _mark_boilerplate(elements)
+    return [Block(text, linked, BOILERPLATE_EVIDENCE if e.boilerplate else e.content, e.number) for text, linked, e in blocks]
 
 
 def content_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
