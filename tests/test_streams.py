@@ -206,23 +206,53 @@ def test_closed_bars_are_emitted_once_in_append_mode(spark, sf001, tmp_path):
     assert spark.table("live_bars").count() >= len(closed)
 
 
-def test_reply_matching_stream_equals_batch_behind_the_watermark(spark, sf001, tmp_path):
+def assert_same_acks(got, want):
+    got, want = (df.toPandas().sort_values("request_id").reset_index(drop=True) for df in (got, want))
+    assert not got["request_id"].duplicated().any()
+    pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)
+
+
+def test_reply_matching_stream_equals_batch(spark, sf001, tmp_path):
     from tickwright.plans.orders import match_order_acks
-    from tickwright.schemas import OPTION_ORDERS
-    from tickwright.streaming.acks_stream import acks_stream
-    orders = read_table(spark, sf001, "option_orders")
-    o_src = stage_stream_source(spark, orders, str(tmp_path / "orders"), 3, ["sent_at", "request_id"])
+    from tickwright.streaming.acks_stream import read_acks, run_acks
+    o_src = stage_stream_source(spark, read_table(spark, sf001, "option_orders"), str(tmp_path / "orders"), 3,
+                                ["sent_at", "request_id"])
     l_src = stage_stream_source(spark, read_table(spark, sf001, "ws_messages"), str(tmp_path / "log"), 3,
                                 ["received_at", "session", "seq"])
-    o = spark.readStream.schema(OPTION_ORDERS).option("maxFilesPerTrigger", 1).parquet(o_src)
-    q = acks_stream(o, read_log_stream(spark, l_src, 1)).writeStream.outputMode("append").format("memory") \
-        .queryName("acks").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
-    q.awaitTermination()
-    got = spark.table("acks").toPandas()
-    want = match_order_acks(spark, sf001).toPandas()
-    assert not got["request_id"].duplicated().any()
-    assert len(got) >= 0.95 * len(want)
-    m = got.merge(want, on="request_id", suffixes=("", "_b"))
-    assert len(m) == len(got)
-    for c in ("status", "order_id", "reason", "latency_ms"):
-        assert (m[c].fillna(-1).astype(str) == m[c + "_b"].fillna(-1).astype(str)).all(), c
+    run_acks(spark, o_src, l_src, str(tmp_path / "out"), str(tmp_path / "ck"), 1)
+    streamed = spark.read.parquet(str(tmp_path / "out" / "streamed"))
+    want = match_order_acks(spark, sf001)
+    assert streamed.count() >= 0.95 * want.count()
+    assert_same_acks(read_acks(spark, str(tmp_path / "out")), want)
+
+
+def test_late_requests_and_replies_are_matched(spark, tmp_path):
+    from tickwright.plans.orders import order_acks
+    from tickwright.schemas import OPTION_ORDERS
+    from tickwright.sources.messages import messages
+    from tickwright.streaming.acks_stream import read_acks, run_acks
+    import pyarrow.parquet as pq
+
+    def reply(request, seconds, seq):  # made-up order replies
+        raw = json.dumps({"name": "option", "request_id": request, "msg": {"id": seq}})
+        return "s", seq, T0 + dt.timedelta(seconds=seconds), raw
+
+    def order(request, seconds):
+        return tuple({"request_id": request, "sent_at": T0 + dt.timedelta(seconds=seconds)}.get(f.name) for f in OPTION_ORDERS)
+
+    orders, log = tmp_path / "orders", tmp_path / "log"
+    orders.mkdir(), log.mkdir()
+    steps = [([order("a", 0), order("b", 1)], [reply("b", 2, 1)]),
+             ([order("c", 3600)], [reply("c", 3601, 2)]),
+             ([order("late", 5), order("d", 7200)], [reply("a", 1, 3), reply("late", 6, 4), reply("d", 7201, 5)]),
+             ([order("e", 9000)], [reply("e", 9001, 6)])]
+    for i, (o, m) in enumerate(steps):
+        pq.write_table(spark.createDataFrame(o, OPTION_ORDERS).toArrow(), str(orders / f"{i}.parquet"))
+        pq.write_table(spark.createDataFrame(m, WS_MESSAGES).toArrow(), str(log / f"{i}.parquet"))
+        run_acks(spark, str(orders), str(log), str(tmp_path / "out"), str(tmp_path / "ck"))
+        want = order_acks(spark.read.schema(OPTION_ORDERS).parquet(str(orders)),
+                          messages(spark.read.schema(WS_MESSAGES).parquet(str(log)), None))
+        assert_same_acks(read_acks(spark, str(tmp_path / "out")),
+                         want.select("request_id", "status", "order_id", "reason", "latency_ms"))
+    final = {r["request_id"]: r["status"] for r in read_acks(spark, str(tmp_path / "out")).collect()}
+    assert final == dict.fromkeys(["a", "b", "c", "d", "e", "late"], "accepted")
