@@ -206,6 +206,20 @@ def test_closed_bars_are_emitted_once_in_append_mode(spark, sf001, tmp_path):
     assert spark.table("live_bars").count() >= len(closed)
 
 
+def test_finished_stream_writes_its_last_bars_once(spark, sf001, tmp_path):
+    from tickwright.streaming.tick_stream import append_missing_bars, run_bar_streams
+    ticks = read_table(spark, sf001, "ticks").filter(F.col("active_id").isin([4, 5]))
+    src = stage_stream_source(spark, ticks, str(tmp_path / "src"), 3, ["received_at", "tick_id"])
+    stream = spark.readStream.schema(TICKS).option("maxFilesPerTrigger", 1).parquet(src)
+    path = str(tmp_path / "closed")
+    run_bar_streams(stream, path, "finished_bars", str(tmp_path / "ck"), finished_ticks=ticks)
+    want = closed_bars_batch(ticks, 60, 600)
+    append_missing_bars(want, path)  # nothing is missing any more
+    key = ["active_id", "ts"]
+    got, want = (df.toPandas().sort_values(key).reset_index(drop=True) for df in (spark.read.parquet(path), want))
+    pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)
+
+
 def assert_same_acks(got, want):
     got, want = (df.toPandas().sort_values("request_id").reset_index(drop=True) for df in (got, want))
     assert not got["request_id"].duplicated().any()
