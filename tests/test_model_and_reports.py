@@ -175,3 +175,31 @@ def test_leaderboard_neighbours_surround_the_trader(spark, sf001):
     mine = leaderboard_neighbours(lb, int(me["user_id"]), near=1, within_country=True).toPandas()
     if pd.notna(me["country_id"]):
         assert (mine["country_id"] == me["country_id"]).all() and int(me["user_id"]) in set(mine["user_id"])
+
+
+def test_merged_weights_are_the_average_by_rows(spark):
+    import pickle
+    from tickwright.operators.training import _PAYLOAD, merge_shards
+    rows, n = [], 70
+    for i in range(n):
+        w = {"w": np.full(3, i, dtype=np.float32)}
+        rows.append((i, bytearray(pickle.dumps((w, (w, w, i)))), i + 1, 1.0))
+    merged = merge_shards(spark.createDataFrame(rows, _PAYLOAD).repartition(5), n).collect()
+    assert len(merged) == 1 and merged[0]["rows"] == n * (n + 1) // 2 and merged[0]["loss_sum"] == n
+    p, (m, v, t) = pickle.loads(merged[0]["payload"])
+    want = np.average(np.arange(n), weights=np.arange(n) + 1)
+    assert t == n - 1 and all(np.allclose(x["w"], want, rtol=1e-5) for x in (p, m, v))
+
+
+def test_training_sends_the_driver_one_set_of_weights(spark):
+    rng = np.random.default_rng(3)
+    rows = [("train" if i % 5 else "test", rng.standard_normal((4, 6)).tolist(), float(i % 2)) for i in range(400)]
+    w = spark.createDataFrame(rows, "split string, x array<array<double>>, y double")
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "1m")  # one set takes about 0.1 MB, all 32 take 3 MB
+    try:
+        res = train(w, ModelConfig(units=(32, 16, 8), epochs=1, rows_per_shard=10))
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    assert len(res.history) == 1 and np.isfinite(res.history["train_loss"]).all()
