@@ -253,3 +253,14 @@ def test_toxicity_is_learned_from_labels(spark, docs):
     assert all((found[i] >= 0.5) == (i % 5 == 0) for i in range(400, 600)) and found[900] < 0.5 and found[901] < 0.5
     none = score_toxicity(table, train_toxicity(table, labels.limit(0)))
     assert {r[0] for r in none.select("score").collect()} == {0.0}
+
+
+def test_terms_are_chosen_by_both_halves_together(spark):
+    from tickwright.llm.toxicity import _strengths, _term_table
+    # Made-up texts; "grumblefex" stands for an insult, found twice in one half and once in the other.
+    rows = [("grumblefex a", 1, 0), ("grumblefex b", 1, 0), ("grumblefex c", 1, 1), ("rarely d", 1, 0), ("rarely e", 1, 1)]
+    rows += [(f"kind words {i}", 0, i % 2) for i in range(40)]
+    table = _term_table(spark.createDataFrame(rows, "text string, toxic int, half int"))
+    assert {(h, n) for h, t, _, n in table if t == "grumblefex"} == {(0, 2), (1, 1)}
+    strong = _strengths(table, {(0, 1): 3, (1, 1): 2, (0, 0): 20, (1, 0): 20}, (0, 1))
+    assert "grumblefex" in strong and "rarely" not in strong

@@ -134,11 +134,12 @@ def _term_table(sample: DataFrame) -> list[tuple]:
     """``(half, term, other texts, toxic texts)`` of the terms that several toxic texts share."""
     def counted(toxic: int, wanted: set[str] | None) -> DataFrame:
         texts = sample.where(F.col("toxic") == toxic).select("text", "half")
-        return texts.mapInArrow(_count_terms(wanted), "half int, term string, texts long").groupBy("half", "term").agg(F.sum("texts").alias("texts"))
+        in_half = [F.sum(F.when(F.col("half") == h, F.col("texts")).otherwise(0)).alias(f"texts_{h}") for h in (0, 1)]
+        return texts.mapInArrow(_count_terms(wanted), "half int, term string, texts long").groupBy("term").agg(*in_half)
 
-    toxic = {(h, t): n for h, t, n in counted(1, None).where(F.col("texts") * 2 >= TERM_TEXTS).collect()}
-    other = {(h, t): n for h, t, n in counted(0, {t for _, t in toxic}).collect()}
-    return [(h, t, other.get((h, t), 0), toxic.get((h, t), 0)) for h, t in sorted({*toxic, *other})]
+    toxic = {t: n for t, *n in counted(1, None).where(F.col("texts_0") + F.col("texts_1") >= TERM_TEXTS).collect()}
+    other = {t: n for t, *n in counted(0, set(toxic)).collect()}
+    return [(h, t, other.get(t, (0, 0))[h], toxic[t][h]) for h in (0, 1) for t in sorted(toxic)]
 
 
 def _strengths(rows: list, texts: dict, halves: tuple[int, ...]) -> dict[str, float]:
