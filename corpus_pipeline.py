@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwright.llm.decontamination import remove_contaminated
 from tickwright.llm.mixing import count_words, mix_sources
 from tickwright.llm.sharding import assign_shards
-from tickwright.llm.similarity_join import similar_documents
+from tickwright.llm.similarity_join import similar_texts
 from tickwright.llm.tables import broadcast_if_small, corpus_table, free_name, stored
 from tickwright.llm.toxicity import score_toxicity, train_toxicity
 
@@ -31,10 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents without an id stay.
+    Documents without an id stay.  Of texts that share an id, only the near
+    duplicates go.
     """
-    extra = stored(similar_documents(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).distinct(), "extra")
-    return docs.join(broadcast_if_small(extra, extra.count()), docs["doc_id"] == F.col("extra_id"), "left_anti")
+    extra = similar_texts(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id"), F.col("text_id").alias("extra_text")).distinct()
+    extra = stored(extra, "extra")
+    same = (docs["doc_id"] == F.col("extra_id")) & (F.col("extra_text").isNull() | (F.xxhash64(docs["text"]) == F.col("extra_text")))
+    return docs.join(broadcast_if_small(extra, extra.count()), same, "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -264,3 +264,21 @@ def test_terms_are_chosen_by_both_halves_together(spark):
     assert {(h, n) for h, t, _, n in table if t == "grumblefex"} == {(0, 2), (1, 1)}
     strong = _strengths(table, {(0, 1): 3, (1, 1): 2, (0, 0): 20, (1, 0): 20}, (0, 1))
     assert "grumblefex" in strong and "rarely" not in strong
+
+
+def test_texts_that_share_an_id_are_linked_on_their_own(spark, docs):
+    from corpus_pipeline import drop_near_duplicates
+    dice = random.Random(11)
+    one, two, three = (sentence(dice, 40) for _ in range(3))
+    table = docs([(1, one), (2, two), (5, one + " end"), (5, three), (7, two + " end"), (7, three + " end"), (8, None), (None, one)])
+    found = sorted(r[2] for r in similar_documents(table).where("doc_id is not null").collect())
+    assert found == [1, 1, 2, 2, 5, 5, 8]
+    kept = {(r.doc_id, r.text) for r in drop_near_duplicates(spark, table, "").collect()}
+    assert kept == {(1, one), (2, two), (5, three), (8, None), (None, one)}
+
+
+def test_texts_that_share_an_id_lose_their_own_lines(docs):
+    line = "This line is long enough to be counted as shared text."
+    rows = [(i, f"{line}\nown {i}") for i in range(6)] + [(0, f"another text\n{line}")]
+    found = {(r[0], r[1]) for r in drop_shared_lines(docs(rows)).select("row.doc_id", "kept").collect()}
+    assert found == {(i, f"own {i}") for i in range(5)} | {(5, rows[5][1]), (0, "another text")}

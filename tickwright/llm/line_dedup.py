@@ -18,21 +18,25 @@ def _lines(text: Column) -> Column:
 
 
 def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Places of the lines to drop: ``(line_doc, drop)``, where ``drop`` lists line numbers from 0.
+    """Places of the lines to drop: ``(line_doc, line_text, drop)``, where ``drop`` lists line numbers from 0.
 
-    Only two hashes of each long line are shuffled, first counted per
+    ``line_text`` is a hash of the text, as rows with one ``doc_id`` may have
+    different texts.  Only two hashes of each long line are shuffled, first counted per
     document, so a line found everywhere reaches its task as one row per
     document at most.
     """
     line = F.col("line")
-    lines = docs.select(F.col("doc_id").alias("line_doc"), F.posexplode(F.transform(_lines(F.col("text")), lambda x: F.trim(x, F.lit(_BLANKS)))).alias("place", "line"))
+    cut = F.transform(_lines(F.col("text")), lambda x: F.trim(x, F.lit(_BLANKS)))
+    texts = docs.select(F.col("doc_id").alias("line_doc"), F.xxhash64("text").alias("line_text"), cut.alias("cut"))
+    lines = texts.select("line_doc", "line_text", F.posexplode("cut").alias("place", "line"))
     key = ascii_lower(line)
-    lines = lines.where(F.length(line) >= min_chars).select("line_doc", "place", F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))
+    lines = lines.where(F.length(line) >= min_chars).select("line_doc", F.struct("line_text", "place").alias("place"), F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))
     per_document = lines.groupBy("a", "b", "line_doc").agg(F.collect_list("place").alias("places"))
     shared = (per_document.groupBy("a", "b").agg(F.count("line_doc").alias("documents"), F.max("line_doc").alias("keeper"))
               .where(F.col("documents") >= min_documents).drop("documents"))
     dropped = per_document.join(shared, ["a", "b"]).where("line_doc <> keeper")
-    return dropped.groupBy("line_doc").agg(F.flatten(F.collect_list("places")).alias("drop"))
+    dropped = dropped.select("line_doc", F.explode("places").alias("at")).select("line_doc", "at.line_text", "at.place")
+    return dropped.groupBy("line_doc", "line_text").agg(F.collect_list("place").alias("drop"))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -43,12 +47,12 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     every time it has it.  Returns ``row`` (all columns of the document in a
     struct), ``kept`` (the text without the dropped lines), ``n_lines`` and
     ``n_dropped``.  A null or empty text is one empty line.  Rows that share
-    a ``doc_id`` count as one document; a null ``doc_id`` is never counted
+    a ``doc_id`` count as one document, but each text loses its own lines; a null ``doc_id`` is never counted
     and loses no line.
     """
     drop = shared_lines(docs, min_chars, min_documents)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    found = rows.join(drop, F.col("row.doc_id") == F.col("line_doc"), "left")
+    found = rows.join(drop, (F.col("row.doc_id") == F.col("line_doc")) & (F.xxhash64("row.text") == F.col("line_text")), "left")
     lines = _lines(F.col("row.text"))
     kept = F.when(F.col("drop").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(
         F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("drop", i)), "\n"))

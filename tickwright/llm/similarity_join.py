@@ -236,6 +236,36 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
             .select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long"))
 
 
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    """Texts whose ``doc_id`` another text has too: ``(shared_id, text_id, node)``, with an own id as ``node``."""
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("shared_id"), F.xxhash64("text").alias("text_id"))
+    kinds = texts.groupBy("shared_id").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last")).where("first <> last")
+    kinds = stored(kinds.select("shared_id"), "shared-ids")
+    repeated = texts.join(broadcast_if_small(kinds, kinds.count()), "shared_id", "left_semi").distinct()
+    return stored(repeated.withColumn("node", F.xxhash64("shared_id", "text_id")), "repeated-ids")
+
+
+def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
+    """Like :func:`similar_documents`, with ``text_id`` to tell apart texts that share a ``doc_id``.
+
+    ``text_id`` is the ``xxhash64`` of the text, or null where the ``doc_id``
+    has one text only.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    repeated = _repeated_ids(docs)
+    count = repeated.count()
+    if not count:
+        return _linked(docs, size, percent).withColumn("text_id", F.lit(None).cast("long"))
+    repeated = broadcast_if_small(repeated, count)
+    own = docs.join(repeated, (F.col("doc_id") == F.col("shared_id")) & (F.xxhash64("text") == F.col("text_id")), "left")
+    found = _linked(own.select(F.coalesce("node", "doc_id").alias("doc_id"), "text"), size, percent)
+    found = found.join(repeated, F.col("doc_id") == F.col("node"), "left").select(
+        F.coalesce("shared_id", "doc_id").alias("doc_id"), "n_shingles", "component_id", "text_id")
+    found = stored(found, "found")
+    least = found.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    return found.join(least, "component_id", "left").select("doc_id", "n_shingles", F.col("least").alias("component_id"), "text_id")
+
+
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Set size and component of every document.
 
@@ -246,7 +276,11 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     links reach.  Rows that repeat a ``doc_id`` with another text are
     compared by their own sets.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return similar_texts(docs, size, percent).drop("text_id")
+
+
+def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Set size and component of documents whose ids have one text each."""
     sets = stored(_set_table(docs, commonness(count_shingles(docs, size)), size, percent), "sets")
     total = sets.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0
     tasks = max(1, -(-total // (8 * TASK_SHINGLES)))
