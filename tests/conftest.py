@@ -10,6 +10,8 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
+from compare import data_dir
+
 
 def _session(ckpt):
     from tickwright import build_session
@@ -18,11 +20,6 @@ def _session(ckpt):
 
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale (``sf0.01``, ``odd`` ...) below ``TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     ckpt = str(tmp_path_factory.mktemp("checkpoints"))

@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from compare import compare, duck
-from conftest import data_dir
+from compare import compare, data_dir, duck
 from tickwright.plans import candle_history, live, market, message_log, orders, tick_bars
 from tickwright.plans.reference_sql import reference_sql
 
