@@ -7,14 +7,12 @@ import json
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tickwright.plans.message_log import candle_updates
 from tickwright.schemas import TICKS, WS_MESSAGES
 from tickwright.sources.messages import decode_log, messages
 from tickwright.sources.tables import read_table
-from tickwright.streaming.alerts import Sweep
 from tickwright.streaming.candle_buffer import buffer_batch, buffer_stream, latest_snapshot
 from tickwright.streaming.log_stream import latest_stream, read_log_stream, read_routed, run_decoder
 from tickwright.streaming.tick_stream import bars_stream, closed_bars_batch
@@ -140,34 +138,6 @@ def test_stream_candles_equal_batch(spark, sf001, tmp_path):
     pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_alert_sweep_equals_brute_force(seed):
-    import random
-    rng = random.Random(seed)
-    prices = [round(rng.uniform(9, 11), 1) for _ in range(300)]
-    levels = [(round(rng.uniform(9, 11), 1), i) for i in range(40)]
-    sweep = Sweep()
-    fired = {}
-    for v, a in levels:
-        sweep.create(v, a)
-    import numpy as np
-    pos = 0
-    while pos < len(prices):
-        step = rng.randint(1, 40)
-        for aid, k in sweep.ticks(np.array(prices[pos:pos + step])):
-            fired[aid] = pos + k
-        pos += step
-    want = {}
-    for v, a in levels:
-        prev = None
-        for i, p in enumerate(prices):
-            if p == v or (prev is not None and ((prev < v < p) or (prev > v > p))):
-                want[a] = i
-                break
-            prev = p
-    assert fired == want
-
-
 def test_live_deals_stream_delivers_each_deal_once(spark, sf001, tmp_path):
     from tickwright.operators.catalog import asset_names
     from tickwright.plans.message_log import live_deals

@@ -48,6 +48,11 @@ def _changes(features: DataFrame, new_bars: DataFrame) -> tuple[DataFrame, DataF
     return ends, new_rows.select(*FEATURE_COLUMNS)
 
 
+def new_feature_rows(recent: DataFrame, new_bars: DataFrame) -> DataFrame:
+    """Feature rows of the bars after those in ``recent``, which holds the last feature rows of each series."""
+    return _changes(recent, new_bars)[1]
+
+
 def _continued(features: DataFrame, ends: DataFrame, how: str) -> DataFrame:
     """Stored rows, the last of each extended series with its ``next_close``."""
     return features.join(ends, SERIES + ["ts"], how).withColumn(

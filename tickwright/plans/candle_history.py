@@ -139,7 +139,7 @@ def latest_features(spark: SparkSession, root: str,
 
 
 def incremental_feature_update(spark: SparkSession, root: str,
-                               cut: dt.datetime = dt.datetime(2026, 3, 23, tzinfo=UTC)) -> DataFrame:
+                               cut: dt.datetime = dt.datetime(2026, 3, 27, 12, tzinfo=UTC)) -> DataFrame:
     """Feature rows after appending the bars from ``cut`` on to the feature set built before it."""
     # The merged history feeds both the old feature set and the new bars: materialise it once.
     h = cut_lineage(candle_history(spark, root))

@@ -32,6 +32,11 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_path(root: str, name: str) -> str:
+    """Where a stream finds the table; a pattern, since file streams take a single file only through one."""
+    return table_path(root, name) + "*"
+
+
 def read_table(spark: SparkSession, root: str, name: str, *, clean_nan: bool = True) -> DataFrame:
     """Read one input table below ``root`` with its declared schema."""
     ensure_utc(spark)

@@ -1,155 +1,118 @@
 """One-shot price alerts fired by the first tick that touches or crosses their level.
 
-Per asset, ticks are swept in (ts, tick_id) order together with alert
-creations and deletions.  Active alerts are kept sorted by level, so each
-tick finds the alerts it fires by two binary searches: a tick at price
-``p`` after a tick at ``q`` fires every active level in ``(q, p]`` (rising)
-or ``[p, q)`` (falling), or exactly ``p`` when there is no move.  Each alert
-fires at most once and then leaves the active set.
-
-The sweep runs inside a partition sorted by asset and time; memory holds the
-active alerts of the current asset only.
+A tick fires an alert when its price is the level, or the asset's tick before
+was on the other side.  Time is cut into blocks.  Lowest, highest, first and
+last price of a block tell whether a level is reached in it, so each alert is
+matched with two blocks at most: the one it was created in, and the first later
+one that reaches its level.  Only there are single ticks looked at.  A task
+therefore holds one block of one asset, however busy the asset is.
+
+Read as a stream, a tick is settled once no counted tick can come before it any
+more.  Younger ticks wait in the state, together with the last settled tick of
+each asset.
 """
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.operators.ticks import distinct_ticks, usable_ticks
+from tickwright.functions.timecols import bucket_start_micros
+from tickwright.operators.ticks import distinct_ticks
+from tickwright.streaming.settling import SETTLED_TICK, TickSettler
+from tickwright.streaming.state_tables import StateTables, run_batches
+
+FIRED = "alert_id long, user_id long, active_id long, fired_at timestamp, received_at timestamp, tick_id long, price double"
+#: Length of a block in seconds.
+BLOCK_SECONDS = 3600
+
+
+def _first_reached(ticks: pd.DataFrame, alerts: pd.DataFrame) -> pd.DataFrame:
+    """The first tick of one block that fires each alert, deleted ones included."""
+    ticks = ticks.sort_values(["ts", "tick_id"])
+    price, at = ticks["price"].to_numpy(float), ticks["ts"].to_numpy()
+    hits = []
+    for created, level, before in zip(alerts["created_at"].to_numpy(), alerts["value"].to_numpy(float), alerts["before"].to_numpy(float)):
+        start = int(np.searchsorted(at, created, side="right"))
+        now, last = price[start:], np.append(before, price)[start:len(price)]
+        hit = (now == level) | ((last < level) & (level < now)) | ((now < level) & (level < last))
+        hits.append(start + int(hit.argmax()) if hit.any() else -1)
+    alerts = alerts.assign(hit=hits)
+    alerts = alerts[alerts["hit"] >= 0]
+    found = ticks.iloc[alerts["hit"].to_numpy(int)]
+    return pd.DataFrame({
+        "alert_id": alerts["alert_id"].to_numpy(), "user_id": alerts["user_id"].to_numpy(), "active_id": alerts["asset"].to_numpy(),
+        "fired_at": found["ts"].to_numpy(), "received_at": found["received_at"].to_numpy(), "tick_id": found["tick_id"].to_numpy(),
+        "price": found["price"].to_numpy(), "deleted_at": alerts["deleted_at"].to_numpy()})
+
+
+def fire_alerts(ticks: DataFrame, alerts: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """The fired-alert log: one row per alert that fired, at its first qualifying tick.
+
+    Prices that are null, NaN or not positive are ignored, and repeated ticks
+    count once.
+    """
+    ticks = distinct_ticks(ticks.where("price > 0 and not isnan(price)")).select("active_id", "ts", "tick_id", "price", "received_at")
+    ticks = ticks.withColumn("block", bucket_start_micros("ts", block_seconds))
+    order = F.struct("ts", "tick_id")
+    blocks = ticks.groupBy("active_id", "block").agg(
+        F.min("price").alias("low"), F.max("price").alias("high"), F.min_by("price", order).alias("first"), F.max_by("price", order).alias("last"))
+    blocks = blocks.withColumn("before", F.lag("last").over(Window.partitionBy("active_id").orderBy("block")))
+
+    live = alerts.where("activations > 0 and (deleted_at is null or deleted_at > created_at)").select(
+        "alert_id", "user_id", F.col("active_id").alias("asset"), "value", "created_at", "deleted_at", bucket_start_micros("created_at", block_seconds).alias("born"))
+    in_time = F.col("deleted_at").isNull() | (F.col("block") < F.unix_micros("deleted_at"))
+    jumped = F.col("value").between(F.least("before", "first"), F.greatest("before", "first")) & (F.col("value") != F.col("before"))
+    reached = F.col("value").between(F.col("low"), F.col("high")) | F.coalesce(jumped, F.lit(False))
+    same = F.col("asset") == F.col("active_id")
+    later = live.join(blocks, same & (F.col("block") > F.col("born")) & in_time & reached)
+    alert = [c for c in live.columns if c != "asset"]
+    later = later.groupBy("active_id", *alert).agg(F.min_by(F.struct("block", "before"), "block").alias("b")).select("active_id", *alert, "b.block", "b.before")
+    own = live.join(blocks, same & (F.col("block") == F.col("born"))).select("active_id", *alert, "block", "before")
+    sought = own.unionByName(later).drop("born")
+
+    places = ["active_id", "block"]
+    near = ticks.join(sought.select(*places).distinct(), places, "left_semi")
+    sought = sought.withColumnsRenamed({"active_id": "asset", "block": "in_block"})
+    hits = near.groupBy(*places).cogroup(sought.groupBy("asset", "in_block")).applyInPandas(_first_reached, FIRED + ", deleted_at timestamp")
+    columns = [c.split()[0] for c in FIRED.split(", ")[1:]] + ["deleted_at"]
+    first = hits.groupBy("alert_id").agg(F.min_by(F.struct(*columns), F.struct("fired_at", "tick_id")).alias("f")).select("alert_id", "f.*")
+    return first.where("deleted_at is null or fired_at < deleted_at").drop("deleted_at")
+
+
+def run_alerts(ticks_stream: DataFrame, alerts: DataFrame, path: str, checkpoint: str, lateness_s: int = 600, available_now: bool = True):
+    """Log fired alerts below ``path`` as ticks come in, in order of arrival; returns the streaming query.
+
+    Ticks that arrive more than ``lateness_s`` after their time are dropped
+    and kept in the log ``late``.
+    """
+    tables = StateTables(ticks_stream.sparkSession, path)
+    settler = TickSettler(tables, lateness_s)
 
-FIRED_SCHEMA = "alert_id long, active_id long, fired_at timestamp, tick_id long, price double"
-TICK, CREATE, DELETE = 1, 2, 0
+    def step(batch: DataFrame, number: int) -> None:
+        settled, state, late = settler.take(batch)
+        fired = _still_open(settled, alerts, tables)
+        last = settled.groupBy("active_id").agg(F.max_by(F.struct("ts", "tick_id", "price", "received_at"), F.struct("ts", "tick_id")).alias("t"))
+        tables.commit(number, {**state, "last": last.select("active_id", "t.*")}, {"fired": fired, "late": late})
+        settler.done()
 
+    def with_last(ticks: DataFrame) -> DataFrame:
+        return ticks.unionByName(tables.state("last", SETTLED_TICK))
 
-def _events(ticks: DataFrame, alerts: DataFrame) -> DataFrame:
-    t = distinct_ticks(usable_ticks(ticks)).select(
-        "active_id", F.col("ts").alias("at"), F.lit(TICK).alias("kind"), "tick_id", "price",
-        F.lit(None).cast("long").alias("alert_id"), F.lit(None).cast("double").alias("level"))
-    live = alerts.filter((F.col("activations") > 0)
-                         & (F.col("deleted_at").isNull() | (F.col("deleted_at") > F.col("created_at"))))
-    c = live.select("active_id", F.col("created_at").alias("at"), F.lit(CREATE).alias("kind"),
-                    F.lit(None).cast("long").alias("tick_id"), F.lit(None).cast("double").alias("price"),
-                    "alert_id", F.col("value").alias("level"))
-    d = live.filter(F.col("deleted_at").isNotNull()).select(
-        "active_id", F.col("deleted_at").alias("at"), F.lit(DELETE).alias("kind"),
-        F.lit(None).cast("long").alias("tick_id"), F.lit(None).cast("double").alias("price"),
-        "alert_id", F.col("value").alias("level"))
-    return t.unionByName(c).unionByName(d)
+    settler.before = with_last
+    return run_batches(ticks_stream, tables, step, checkpoint, available_now)
 
 
-class Sweep:
-    """Sweep state of one asset: the previous price and the active alerts sorted by level.
+def _still_open(ticks: DataFrame, alerts: DataFrame, tables: StateTables) -> DataFrame:
+    return fire_alerts(ticks, alerts.join(tables.log("fired", FIRED).select("alert_id"), "alert_id", "left_anti"))
 
-    Between two alert events the active set only shrinks, and the price path
-    is continuous, so a level above the previous price is first reached at
-    the first tick whose running maximum reaches it (below: running minimum).
-    Each run of ticks is therefore handled with cumulative extrema and one
-    binary search per active alert, not a Python step per tick.
-    """
 
-    def __init__(self):
-        self.prev = None
-        self.levels: list[tuple[float, int]] = []
-
-    def create(self, level: float, alert_id: int):
-        bisect.insort(self.levels, (level, alert_id))
-
-    def delete(self, level: float, alert_id: int):
-        i = bisect.bisect_left(self.levels, (level, alert_id))
-        if i < len(self.levels) and self.levels[i] == (level, alert_id):
-            del self.levels[i]
-
-    def ticks(self, prices: np.ndarray) -> list[tuple[int, int]]:
-        """Feed a run of tick prices; return ``(alert_id, index into the run)`` of the alerts fired."""
-        fired: list[tuple[int, int]] = []
-        if len(prices) == 0:
-            return fired
-        start = 0
-        if self.prev is None:
-            p0 = float(prices[0])
-            lo = bisect.bisect_left(self.levels, (p0, -(1 << 62)))
-            hi = bisect.bisect_right(self.levels, (p0, 1 << 62))
-            fired += [(aid, 0) for _, aid in self.levels[lo:hi]]
-            del self.levels[lo:hi]
-            self.prev, start = p0, 1
-        seg = prices[start:]
-        if len(seg) and self.levels:
-            q = self.prev
-            lv = np.array([v for v, _ in self.levels])
-            at = np.full(len(lv), -1)
-            cmax = np.maximum.accumulate(seg)
-            cmin = np.minimum.accumulate(seg)
-            up = lv > q
-            k = np.searchsorted(cmax, lv[up], side="left")
-            at[up] = np.where(k < len(seg), k, -1)
-            down = lv < q
-            k = np.searchsorted(-cmin, -lv[down], side="left")
-            at[down] = np.where(k < len(seg), k, -1)
-            for j in np.flatnonzero(lv == q):
-                at[j] = _first_return(seg, q)
-            keep = []
-            for j, (v, aid) in enumerate(self.levels):
-                if at[j] >= 0:
-                    fired.append((aid, int(at[j]) + start))
-                else:
-                    keep.append((v, aid))
-            self.levels = keep
-        if len(seg):
-            self.prev = float(seg[-1])
+def read_fired(tables: StateTables, alerts: DataFrame | None = None) -> DataFrame:
+    """The log of fired alerts; pass the ``alerts`` once the stream has ended, to settle those that wait for more ticks."""
+    fired = tables.log("fired", FIRED)
+    if alerts is None:
         return fired
-
-
-def _first_return(seg: np.ndarray, v: float) -> int:
-    """First tick that touches ``v`` or crosses it, starting from a previous price equal to ``v``."""
-    eq = np.flatnonzero(seg == v)
-    first_eq = int(eq[0]) if len(eq) else len(seg)
-    off = np.flatnonzero(seg != v)
-    if not len(off) or off[0] > first_eq:
-        return first_eq if first_eq < len(seg) else -1
-    j = int(off[0])
-    side = seg[j] > v
-    rest = np.flatnonzero(seg[j + 1:] <= v) if side else np.flatnonzero(seg[j + 1:] >= v)
-    cross = j + 1 + int(rest[0]) if len(rest) else len(seg)
-    best = min(first_eq, cross)
-    return best if best < len(seg) else -1
-
-
-def fire_alerts(ticks: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The fired-alert log: one row per alert that fired, at its first qualifying tick."""
-    ev = _events(ticks, alerts).repartition("active_id").sortWithinPartitions("active_id", "at", "kind", "tick_id")
-
-    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        asset, state = None, Sweep()
-        for b in batches:
-            out = []
-            act = b["active_id"].to_numpy()
-            kind = b["kind"].to_numpy()
-            # Break the batch into runs of ticks of one asset and single alert events.
-            brk = np.flatnonzero((kind != TICK) | np.r_[True, act[1:] != act[:-1]])
-            bounds = list(brk) + [len(b)]
-            for i, s0 in enumerate(bounds[:-1]):
-                s1 = bounds[i + 1]
-                if act[s0] != asset:
-                    asset, state = act[s0], Sweep()
-                if kind[s0] == CREATE:
-                    state.create(float(b["level"].iat[s0]), int(b["alert_id"].iat[s0]))
-                    s0 += 1
-                elif kind[s0] == DELETE:
-                    state.delete(float(b["level"].iat[s0]), int(b["alert_id"].iat[s0]))
-                    s0 += 1
-                if s1 <= s0:
-                    continue
-                run = b.iloc[s0:s1]
-                for aid, k in state.ticks(run["price"].to_numpy(dtype=float)):
-                    out.append((aid, int(asset), run["at"].iat[k], int(run["tick_id"].iat[k]),
-                                float(run["price"].iat[k])))
-            if out:
-                yield pd.DataFrame(out, columns=["alert_id", "active_id", "fired_at", "tick_id", "price"])
-
-    return ev.mapInPandas(sweep, FIRED_SCHEMA)
+    waiting = tables.state("waiting", SETTLED_TICK).unionByName(tables.state("last", SETTLED_TICK))
+    return fired.unionByName(_still_open(waiting, alerts, tables))

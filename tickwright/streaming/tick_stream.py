@@ -12,15 +12,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators.ticks import to_candles
+from tickwright.schemas import TICKS
+from tickwright.session import ensure_utc
 from tickwright.streaming.log_stream import _committed
 
 BAR_COLUMNS = ["active_id", "ts", "open", "high", "low", "close", "volume", "ticks"]
 
 
+def read_tick_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the tick files at ``path``, in order of arrival."""
+    reader = ensure_utc(spark).readStream.schema(TICKS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def _lag_ok(lateness_s: int):
     lag_us = F.unix_micros("received_at") - F.unix_micros("ts")
     return lag_us <= F.lit(lateness_s * 1_000_000)
