@@ -164,19 +164,6 @@ def test_leaderboard_page_is_a_rank_range_of_the_leaderboard(spark, sf001):
     assert ranks == sorted(ranks) and ranks[0] == 1
 
 
-def test_leaderboard_neighbours_surround_the_trader(spark, sf001):
-    from tickwright.plans.orders import leaderboard_neighbours, trader_leaderboard
-    lb = trader_leaderboard(spark, sf001).cache()
-    full = lb.toPandas()
-    me = full.sort_values("world_rank").iloc[len(full) // 2]
-    got = leaderboard_neighbours(lb, int(me["user_id"]), near=2).toPandas()
-    want = full[(full["world_rank"] - me["world_rank"]).abs() <= 2]
-    assert sorted(got["user_id"]) == sorted(want["user_id"])
-    mine = leaderboard_neighbours(lb, int(me["user_id"]), near=1, within_country=True).toPandas()
-    if pd.notna(me["country_id"]):
-        assert (mine["country_id"] == me["country_id"]).all() and int(me["user_id"]) in set(mine["user_id"])
-
-
 def test_merged_weights_are_the_average_by_rows(spark):
     import pickle
     from tickwright.operators.training import _PAYLOAD, merge_shards

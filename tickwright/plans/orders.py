@@ -224,21 +224,21 @@ def _first_reply(m: DataFrame, name: str) -> DataFrame:
 
 
 def settlements_by_user(o: DataFrame, m: DataFrame) -> DataFrame:
-    """Settled profits with their user, product and settling arrival time."""
+    """Settled profits and stakes with their user, product and settling arrival time."""
     binary = pos_ops.settle_binary_with_time(m)
     owners = _first_reply(m, "option").join(o.select("request_id", "user_id"), "request_id", "inner") \
         .select(F.col("order_id").alias("option_id"), "user_id")
     b = binary.join(owners, "option_id", "inner").select(
-        "user_id", F.lit("binary").alias("product"), "profit", "received_at")
+        "user_id", F.lit("binary").alias("product"), "profit", "stake", "received_at")
     d = pos_ops.settle_digital(m, with_time=True).filter("settled").select(
-        "user_id", F.lit("digital").alias("product"), F.col("profit_v2").alias("profit"), "received_at")
+        "user_id", F.lit("digital").alias("product"), F.col("profit_v2").alias("profit"), F.col("invest").alias("stake"), "received_at")
     mg = pos_ops.margin_settlements(m).select("user_id", F.lit("margin").alias("product"),
-                                             F.col("pnl_realized").alias("profit"), "received_at")
+                                             F.col("pnl_realized").alias("profit"), F.col("invest").alias("stake"), "received_at")
     return b.unionByName(d).unionByName(mg).filter(F.col("user_id").isNotNull())
 
 
-def trader_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Traders ranked by total settled profit worldwide and within their country."""
+def ranked_traders(spark: SparkSession, root: str) -> DataFrame:
+    """Traders with their exact total profit, a decimal, and their ranks worldwide and within their country."""
     o = requests(spark, root)
     m = _log(spark, root, "option", "socket-option-closed", "position-changed")
     s = settlements_by_user(o, m)
@@ -250,7 +250,12 @@ def trader_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     ranked = rank_desc(tot, "total_pnl", out="world_rank")
     ranked = rank_desc(ranked, "total_pnl", ["country_id"], out="country_rank")
     country = F.when(F.col("country_id").isNotNull(), F.col("country_rank"))
-    return ranked.select("user_id", "country_id", F.col("total_pnl").cast("double"), "world_rank", country.alias("country_rank"))
+    return ranked.select("user_id", "country_id", "total_pnl", "world_rank", country.alias("country_rank"))
+
+
+def trader_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Traders ranked by total settled profit worldwide and within their country."""
+    return ranked_traders(spark, root).withColumn("total_pnl", F.col("total_pnl").cast("double"))
 
 
 def trader_daily_pnl(spark: SparkSession, root: str) -> DataFrame:
@@ -338,19 +343,3 @@ def leaderboard_page(spark: SparkSession, root: str, from_pos: int = 1, to_pos:
     if country_id is None:
         return lb.filter(F.col("world_rank").between(from_pos, to_pos))
     return lb.filter((F.col("country_id") == country_id) & F.col("country_rank").between(from_pos, to_pos))
-
-
-def leaderboard_neighbours(leaderboard: DataFrame, user_id: int, near: int = 2, within_country: bool = False) -> DataFrame:
-    """One trader's standing and the traders ranked up to ``near`` places above and below.
-
-    ``leaderboard`` is the output of :func:`trader_leaderboard`.  The
-    trader's own row is a single row, joined by broadcast on a constant key.
-    """
-    rank = "country_rank" if within_country else "world_rank"
-    me = leaderboard.filter(F.col("user_id") == user_id).select(
-        F.col(rank).alias("_r"), F.col("country_id").alias("_c"), F.lit(1).alias("_one"))
-    lb = leaderboard.withColumn("_one", F.lit(1)).join(F.broadcast(me), "_one")
-    cond = F.abs(F.col(rank) - F.col("_r")) <= near
-    if within_country:
-        cond = cond & (F.col("country_id") == F.col("_c"))
-    return lb.filter(cond).drop("_one", "_r", "_c")
