@@ -129,48 +129,58 @@ class WordEncoder:
     """Encode texts word by word, remembering the ids of words.
 
     This suits tokenizers that drop white space, so that a text's ids are
-    those of its words in order.
+    those of its words in order.  Texts are encoded whole if a tokenizer
+    turns out to keep white space.
     """
 
     _of_path: dict[str, WordEncoder] = {}
+    #: Stands between words that are encoded together; texts that hold it are encoded whole.
+    _MARK = "\x01"
+    #: Made up to tell whether white space or the neighbours of a word change its ids.
+    _TRIAL = "Two  words,\n\tthen 'more' \u2581of it's 12 a-b\r\n ends."
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
+        mark = np.frombuffer(self._whole(self._MARK), "<u4")
+        self.mark_id = int(mark[0]) if len(mark) == 1 else None
+        self.by_word = self.mark_id is not None and self._whole(self._TRIAL) == b"".join(map(self._whole, self._TRIAL.split()))
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
         """One encoder per worker and file, kept between tasks."""
-        return cls._of_path.setdefault(path, cls(path)) if path not in cls._of_path else cls._of_path[path]
+        if path not in cls._of_path:
+            cls._of_path[path] = cls(path)
+        return cls._of_path[path]
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
+        if not self.by_word or self._MARK in (text or ""):
+            return self._whole(text or "")
         words = (text or "").encode().split()
         ids = list(map(self.known.get, words))
         if None in ids:
-            self._learn(list({w for w, i in zip(words, ids) if i is None}))
-            ids = map(self.known.__getitem__, words)
+            missing = {w for w, i in zip(words, ids) if i is None}
+            found = {w: self.older[w] for w in missing if w in self.older}
+            found.update(self._learn([w for w in missing if w not in found]))
+            if len(self.known) > CACHED_WORDS // 2:  # words not met again since the last time are forgotten
+                self.known, self.older = {}, self.known
+            self.known.update(found)
+            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
         return b"".join(ids)
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-            raise _Forgotten
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-
-class _Forgotten(Exception):
-    """The memory of words was full and has been emptied; encode again."""
-
-
-def _encode(encoder: WordEncoder, text: str | None) -> bytes:
-    try:
-        return encoder.encode(text)
-    except _Forgotten:
-        return encoder.encode(text)
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode all words in one go, which takes half the time of one by one."""
+        if not words:
+            return {}
+        ids = np.frombuffer(self._whole(f" {self._MARK} ".join(w.decode() for w in words)), "<u4")
+        cut = np.flatnonzero(ids == self.mark_id).tolist()
+        return {w: ids[a + 1:b].tobytes() for w, a, b in zip(words, [-1, *cut], [*cut, len(ids)])}
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END_OF_DOCUMENT) -> None:
@@ -195,7 +205,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
         encoder, n, size, ids, doc_ids = WordEncoder.of(tokenizer), 0, 0, [], []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(_encode(encoder, text.as_py()) + closing)
+                ids.append(encoder.encode(text.as_py()) + closing)
                 doc_ids.append(doc_id)
                 size += len(ids[-1]) // 4
                 if size >= SHARD_TOKENS:
