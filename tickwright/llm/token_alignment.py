@@ -20,6 +20,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -166,7 +167,7 @@ class Alignment:
 
 def _joined(lists: list) -> tuple[np.ndarray, np.ndarray]:
     first = np.cumsum([0, *map(len, lists)])
-    return np.fromiter((i for ids in lists for i in ids), np.int64, first[-1]), first
+    return np.fromiter(chain.from_iterable(lists), np.int64, first[-1]), first
 
 
 def align(texts: list[str | None], one: Vocabulary, two: Vocabulary) -> tuple[np.ndarray, Alignment]:
@@ -320,7 +321,7 @@ def _rate(aligned: DataFrame, counts: DataFrame, ids_a: int, ids_b: int) -> Data
 
     def rate(batches):
         known, n, best = shared.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "links")):
             packed = batch.column("links")
             links = np.frombuffer(b"".join(packed.to_pylist()), number)
             size = np.asarray(pa.compute.binary_length(packed), np.int64) // number.itemsize
