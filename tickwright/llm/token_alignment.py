@@ -227,7 +227,7 @@ def align_documents(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
         one, two = byte_level(byte_tokenizer), pieces(piece_tokenizer)
         writer, number = _Writer(one, two), np.min_scalar_type(max(one.size * two.size, 1 << 16))
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, size=BLOCK_BYTES):
                 found, x = align(piece.column("text").to_pylist(), one, two)
                 keys, of_key = [], []
                 for a, b, _ in x.overlaps():
@@ -321,7 +321,7 @@ def _rate(aligned: DataFrame, counts: DataFrame, ids_a: int, ids_b: int) -> Data
 
     def rate(batches):
         known, n, best = shared.value
-        for batch in (part for whole in batches for part in slices(whole, "links")):
+        for batch in (part for whole in batches for part in slices(whole, "links", BLOCK_BYTES)):
             packed = batch.column("links")
             links = np.frombuffer(b"".join(packed.to_pylist()), number)
             size = np.asarray(pa.compute.binary_length(packed), np.int64) // number.itemsize

@@ -66,10 +66,10 @@ def utf8_buffer(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return texts.buffers()[2].slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes(), offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds about ``SLICE_BYTES`` of text."""
+def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece holds about ``size`` bytes of text."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), np.int64)
-    piece = np.cumsum(sizes) // SLICE_BYTES
+    piece = np.cumsum(sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
