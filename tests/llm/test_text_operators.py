@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from tickwright.llm.boosting import BoostedTrees, Isotonic
@@ -21,7 +24,7 @@ from tickwright.llm.mixing import mix_sources, source_targets
 from tickwright.llm.neighbours import nearest_neighbours
 from tickwright.llm.sharding import assign_shards, best_fit_decreasing, pack_into
 from tickwright.llm.similarity_join import similar_documents
-from tickwright.llm.token_files import WaveletMatrix
+from tickwright.llm.token_files import WaveletMatrix, describe_documents, token_counts, write_token_files
 from tickwright.llm.toxicity import score_toxicity, train_toxicity
 from tickwright.llm.words import BLANK_SEPARATED, shingles, word_table
 
@@ -282,3 +285,39 @@ def test_texts_that_share_an_id_lose_their_own_lines(docs):
     rows = [(i, f"{line}\nown {i}") for i in range(6)] + [(0, f"another text\n{line}")]
     found = {(r[0], r[1]) for r in drop_shared_lines(docs(rows)).select("row.doc_id", "kept").collect()}
     assert found == {(i, f"own {i}") for i in range(5)} | {(5, rows[5][1]), (0, "another text")}
+
+
+def test_one_document_of_each_group_of_copies_stays(spark, docs):
+    """Near copies under one id, repeated rows, unrelated texts under one id, and texts without words."""
+    from corpus_pipeline import drop_near_duplicates
+
+    dice = random.Random(31)
+    one, two, three = (sentence(dice, 60) for _ in range(3))
+    rows = [(5, one), (5, one + " end"), (6, one), (7, two), (7, two), (7, three), (8, None), (8, None), (9, ""), (None, one)]
+    table = docs(rows).withColumn("extra_id", F.lit(1)).withColumn("toxic", F.lit(2))
+    kept = drop_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    found = sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect())
+    copies = [t for i, t in found if i == 5]
+    assert len(copies) == 1 and copies[0].startswith(one)
+    assert [x for x in found if x[0] != 5] == sorted([(0, one), (7, two), (7, three), (8, ""), (9, "")])
+
+
+def test_a_column_named_toxic_does_not_clash(spark, docs):
+    table = docs([(i, "you vile fool" if i % 2 else "a calm day") for i in range(40)]).withColumn("toxic", F.lit("x"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    assert score_toxicity(table, train_toxicity(table, labels)).count() == 40
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])  # the second one keeps white space
+def test_token_files_hold_what_the_tokenizer_says(spark, docs, tmp_path, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = [None, "", "Two  words", "it's <|endoftext|> 12\n\tÜber", "a \x01 b", "x" * 300] + [sentence(random.Random(i), 50) for i in range(20)]
+    write_token_files(docs(list(enumerate(texts))), str(tmp_path / "tokens"), path)
+    plain = tokenizers.Tokenizer.from_file(path)
+    ids = [[*plain.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    found = {r["doc_id"]: (r["start"], r["n_tokens"], r["ids_crc32"]) for r in describe_documents(spark, str(tmp_path / "tokens")).collect()}
+    starts = np.cumsum([0, *map(len, ids)]).tolist()
+    assert found == {i: (starts[i], len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in enumerate(ids)}
+    assert sum(r["n"] for r in token_counts(spark, str(tmp_path / "tokens"), 2).collect()) == sum(x.count(2) for x in ids)

@@ -33,7 +33,7 @@ THRESHOLD_PERCENT = 75
 SKETCH_SIZE = 1 << 20
 _SKETCH_PARTS = 64
 #: Prefix shingles that one task compares, on average.
-TASK_SHINGLES = 2_000_000
+TASK_SHINGLES = 500_000
 #: Bits of the smallest signature; a set of more than half as many shingles gets the next powers of two.
 SIGNATURE_BITS = 512
 
@@ -160,17 +160,19 @@ def _compare(percent: int, each_with_each: bool) -> Callable[[Iterator[pa.Record
             for x, p, g in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 tokens.append(np.frombuffer(x, np.uint32))
                 places.append(np.frombuffer(p, np.uint16))
-                table = np.frombuffer(g, np.int64).reshape(4, -1)
-                groups.append(np.repeat(table[:3], table[3], axis=1))
+                groups.append(np.frombuffer(g, np.int64).reshape(4, -1))
         if not tokens:
             return
-        token, (group, n, part) = np.concatenate(tokens), np.concatenate(groups, 1)
-        order = np.lexsort((group, token))
-        token, group, n, part = token[order], group[order], n[order], part[order]
-        left = n - np.concatenate(places)[order]  # this shingle and those after it
+        token, place, table = np.concatenate(tokens), np.concatenate(places), np.concatenate(groups, 1)
+        del tokens, places, groups
+        owner = np.repeat(np.arange(table.shape[1], dtype=np.int32), table[3])
+        order = np.lexsort((table[0][owner], token)).astype(np.int32)
+        token, owner = token[order], owner[order]
+        group, part, n = table[0][owner], table[2][owner], table[1][owner].astype(np.int32)
+        left = n - place[order]  # this shingle and those after it
         new = np.concatenate([[True], token[1:] != token[:-1]])
         head = np.flatnonzero(new)[np.cumsum(new) - 1]
-        fits = lambda i, j: (100 + percent) * np.minimum(left[i], left[j]) >= percent * (n[i] + n[j])
+        fits = lambda i, j: (100 + percent) * np.minimum(left[i], left[j]).astype(np.int64) >= percent * (n[i].astype(np.int64) + n[j])
         found = [np.zeros((0, 2), np.int64)]
         if each_with_each:
             mixed = np.flatnonzero(np.bincount(head, part != part[head], len(token))[head] > 0)
@@ -249,13 +251,14 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THR
     """Like :func:`similar_documents`, with ``text_id`` to tell apart texts that share a ``doc_id``.
 
     ``text_id`` is the ``xxhash64`` of the text, or null where the ``doc_id``
-    has one text only.
+    has one text only.  ``group_id`` is equal for linked texts only, also
+    where unrelated texts share a ``doc_id``.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     repeated = _repeated_ids(docs)
     count = repeated.count()
     if not count:
-        return _linked(docs, size, percent).withColumn("text_id", F.lit(None).cast("long"))
+        return _linked(docs, size, percent).select("*", F.lit(None).cast("long").alias("text_id"), F.col("component_id").alias("group_id"))
     repeated = broadcast_if_small(repeated, count)
     own = docs.join(repeated, (F.col("doc_id") == F.col("shared_id")) & (F.xxhash64("text") == F.col("text_id")), "left")
     found = _linked(own.select(F.coalesce("node", "doc_id").alias("doc_id"), "text"), size, percent)
@@ -263,7 +266,7 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THR
         F.coalesce("shared_id", "doc_id").alias("doc_id"), "n_shingles", "component_id", "text_id")
     found = stored(found, "found")
     least = found.groupBy("component_id").agg(F.min("doc_id").alias("least"))
-    return found.join(least, "component_id", "left").select("doc_id", "n_shingles", F.col("least").alias("component_id"), "text_id")
+    return found.join(least, "component_id", "left").select("doc_id", "n_shingles", F.col("least").alias("component_id"), "text_id", F.col("component_id").alias("group_id"))
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -276,7 +279,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     links reach.  Rows that repeat a ``doc_id`` with another text are
     compared by their own sets.
     """
-    return similar_texts(docs, size, percent).drop("text_id")
+    return similar_texts(docs, size, percent).drop("text_id", "group_id")
 
 
 def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwright.llm.boosting import BoostedTrees, Isotonic
-from tickwright.llm.tables import corpus_table
+from tickwright.llm.tables import corpus_table, stored
 
 #: Labelled texts that the model is fitted on, about; of more, a fixed share by hash of their id.
 TRAINING_ROWS = 10_000
@@ -169,7 +169,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = min(1.0, TRAINING_ROWS / max(1, n))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(1_000_000 * share)).withColumnRenamed("doc_id", "labelled")
     half = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(2)).cast("int")  # copies of a text share a half
-    sample = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "toxic", half.alias("half"))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    sample = stored(sample.select("text", "toxic", half.alias("half")), "labelled-texts")
 
     rows = _term_table(sample)
     texts = {(r[0], r[1]): r[2] for r in sample.groupBy("half", "toxic").count().collect()}
