@@ -29,15 +29,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Documents without an id stay.  Of texts that share an id, only the near
-    duplicates go.
+    Texts that share an id are told apart, and of linked ones any one stays.
+    Of rows that repeat both id and text one stays, with or without words.
+    Documents without an id stay.
     """
-    extra = similar_texts(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id"), F.col("text_id").alias("extra_text")).distinct()
-    extra = stored(extra, "extra")
-    same = (docs["doc_id"] == F.col("extra_id")) & (F.col("extra_text").isNull() | (F.xxhash64(docs["text"]) == F.col("extra_text")))
-    return docs.join(broadcast_if_small(extra, extra.count()), same, "left_anti")
+    found = stored(similar_texts(docs).where("doc_id is not null").select("doc_id", "component_id", "text_id", "group_id"), "groups")
+    key = ["doc_id", "text_id"]
+    # The smallest id of a group can belong to several of its texts, each of which then has a text_id.
+    tied = found.where("doc_id = component_id and text_id is not null")
+    tied = tied.join(tied.groupBy("group_id").agg(F.min("text_id").alias("first")), "group_id").where("text_id <> first")
+    extra = found.where("doc_id <> component_id").select(*key).union(tied.select(*key)).distinct()
+    repeated = found.groupBy(*key).count().where("count > 1").select(*key)
+    marks = stored(extra.withColumn("extra", F.lit(True)).union(repeated.join(extra, key, "left_anti").withColumn("extra", F.lit(False))), "marks")
+    marks = broadcast_if_small(marks, marks.count())
+    text = F.xxhash64("row.text")
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.col("text_id").isNull() | (text == F.col("text_id")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    once = rows.join(marks.where("not extra"), same).withColumn("text", text).dropDuplicates(["doc_id", "text"]).select("row.*")
+    return rows.join(marks, same, "left_anti").select("row.*").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
