@@ -32,7 +32,7 @@ BLOCKS = frozenset("""
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of the page.
-HIDDEN = frozenset("script style template noscript iframe object svg math head textarea select button datalist canvas audio video".split())
+HIDDEN = frozenset("title script style template noscript iframe object svg math head textarea select button datalist canvas audio video".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 
@@ -49,16 +49,21 @@ CONTENT_NAMES = re.compile(r"(^|[\s_-])(article|body|content|entry|main|post|sto
 #: Names that say what an element has beside it, and what a post is about; neither says what the element is.
 _BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|with)-\S*", re.I)
 _TOPICS = re.compile(r"(?:^|(?<=\s))(?:tag|category)-\S*", re.I)
+#: Words that name reader comments. Ids of sections are link targets named after a topic, so only these count there.
+_COMMENTS = re.compile(r"(^|[\s_-])(comments?|disqus|replies|respond)($|[\s_-])", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _POST = re.compile(r"(?:^|\s)h?(?:post|entry)(?:\s|$)", re.I)
 #: Evidence of all boilerplate, whatever is around it, and of each name for content.
 BOILERPLATE_EVIDENCE, CONTENT_NAME_EVIDENCE = -9.0, 2.0
-#: Evidence from a block itself: start value, per share of linked text, and up to the last for long texts.
-START_EVIDENCE, LINK_EVIDENCE, LENGTH_EVIDENCE = -0.5, -4.0, 2.0
+#: Evidence from a block itself: per share of linked text, and up to the last for long texts.
+LINK_EVIDENCE, LENGTH_EVIDENCE = -3.0, 2.0
+#: Start value of a block where some element of the page is marked as content, and where none is.
+MARKED_EVIDENCE, UNMARKED_EVIDENCE = -0.5, 1.0
 #: Cost of telling apart blocks that follow each other, and that share a parent element.
 ADJACENT_COST, SIBLING_COST = 0.3, 0.7
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _CONCEALED = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
@@ -77,6 +82,7 @@ class _Element:
     outer: _Element | None
     hidden: bool = False
     linked: bool = False
+    in_article: bool = False  # it is or lies in an article element
     content: float = 0.0      # evidence for content, with that of the elements around it
     excluded: bool = False    # it is or lies in an element that is always boilerplate
     named: bool = False       # it looks like boilerplate, unless it holds the leading article
@@ -89,12 +95,16 @@ class _Element:
 def _judge(element: _Element, attributes: str) -> None:
     """Note what an element's name and attributes say; a header outside the article counts as boilerplate."""
     name, outer = element.name, element.outer
+    element.in_article = outer.in_article or name == "article"
     element.content = outer.content + ELEMENT_EVIDENCE.get(name, 0.0)
-    element.excluded = outer.excluded or name in BOILERPLATE_ELEMENTS or (name == "header" and outer.content < ELEMENT_EVIDENCE["article"])
+    element.excluded = outer.excluded or name in BOILERPLATE_ELEMENTS or (name == "header" and not outer.in_article)
     element.named = name == "form"
     if "=" in attributes and name not in ("html", "body"):
-        for names in _NAMES.findall(attributes):
+        for kind, *names in _NAMES.findall(attributes):
             text = _BESIDE.sub("", "".join(names))
+            if kind.lower() == "id" and (name in _HEADINGS or name == "section"):
+                element.named |= name == "section" and bool(_COMMENTS.search(text))
+                continue
             if name == "article" or _POST.search(text):
                 text = _TOPICS.sub("", text)
             if BOILERPLATE_NAMES.search(text):
@@ -235,7 +245,8 @@ def content_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 def main_text(page: str | None) -> str:
     """The article of a page: one line per block, references decoded, white space as single blanks."""
     blocks = page_blocks(page or "")
-    scores = [START_EVIDENCE + b.evidence + LINK_EVIDENCE * min(1.0, b.linked / len(b.text)) + min(LENGTH_EVIDENCE, len(b.text) / 100) for b in blocks]
+    start = MARKED_EVIDENCE if any(b.evidence > 0 for b in blocks) else UNMARKED_EVIDENCE
+    scores = [start + b.evidence + LINK_EVIDENCE * min(1.0, b.linked / len(b.text)) + min(LENGTH_EVIDENCE, len(b.text) / 100) for b in blocks]
     edges, last = [], {}
     for i, b in enumerate(blocks):
         if i:
