@@ -18,7 +18,9 @@ def _lines(text: Column) -> Column:
 
 
 def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Places of the lines to drop: ``(line_doc, line_text, drop)``, where ``drop`` lists line numbers from 0.
+    """Places of the lines to drop: ``(line_doc, line_text, n_dropped, drop)``.
+
+    ``drop`` holds one boolean per line, up to the last line to drop.
 
     ``line_text`` is a hash of the text, as rows with one ``doc_id`` may have
     different texts.  Only two hashes of each long line are shuffled, first counted per
@@ -36,7 +38,10 @@ def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
               .where(F.col("documents") >= min_documents).drop("documents"))
     dropped = per_document.join(shared, ["a", "b"]).where("line_doc <> keeper")
     dropped = dropped.select("line_doc", F.explode("places").alias("at")).select("line_doc", "at.line_text", "at.place")
-    return dropped.groupBy("line_doc", "line_text").agg(F.collect_list("place").alias("drop"))
+    places = dropped.groupBy("line_doc", "line_text").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    stay = lambda place, i: place - F.when(i > 0, F.get("places", i - 1)).otherwise(-1) - 1
+    drop = F.transform("places", lambda place, i: F.concat(F.array_repeat(F.lit(False), stay(place, i)), F.array(F.lit(True))))
+    return places.select("line_doc", "line_text", F.size("places").cast("long").alias("n_dropped"), F.flatten(drop).alias("drop"))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -55,11 +60,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     found = rows.join(drop, (F.col("row.doc_id") == F.col("line_doc")) & (F.xxhash64("row.text") == F.col("line_text")), "left")
     lines = _lines(F.col("row.text"))
     kept = F.when(F.col("drop").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(
-        F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("drop", i)), "\n"))
-    n_lines = F.size(lines).cast("long")
-    left = F.when(F.col("drop").isNull(), n_lines).otherwise(
-        F.size(F.filter(lines, lambda _, i: ~F.array_contains("drop", i))).cast("long"))
-    return found.select("row", kept.alias("kept"), n_lines.alias("n_lines"), (n_lines - left).alias("n_dropped"))
+        F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.get("drop", i), F.lit(False))), "\n"))
+    return found.select("row", kept.alias("kept"), F.size(lines).cast("long").alias("n_lines"),
+                        F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"))
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
