@@ -96,6 +96,23 @@ def test_shared_lines_stay_in_one_document(docs):
     assert drop_shared_lines(docs(rows[:4])).where("n_dropped > 0").count() == 0
 
 
+def test_line_dedup_matches_a_plain_version(docs):
+    dice = random.Random(13)
+    shared = [f"A shared line with number {i}, long enough to count." for i in range(12)]
+    rows = [(i, "\n".join(dice.choice([dice.choice(shared), dice.choice(shared).upper() + " ", "short", ""]) for _ in range(dice.randrange(1, 30))))
+            for i in range(25)]
+    holders = defaultdict(set)
+    for i, text in rows:
+        for line in text.split("\n"):
+            holders[line.strip().lower()].add(i)
+    gone = lambda i, line: len(line.strip()) >= 40 and len(holders[line.strip().lower()]) >= 5 and i != max(holders[line.strip().lower()])
+    found = {r[0]: r[1:] for r in drop_shared_lines(docs(rows + rows[:3])).select("row.doc_id", "kept", "n_lines", "n_dropped").collect()}
+    for i, text in rows:
+        lines = text.split("\n")
+        kept = [x for x in lines if not gone(i, x)]
+        assert found[i] == ("\n".join(kept), len(lines), len(lines) - len(kept))
+
+
 def test_targets_share_what_others_cannot_take(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 400)], "source string, source_size long")
     found = {r[0]: r[2] for r in source_targets(sizes).collect()}
@@ -118,12 +135,39 @@ def test_mix_takes_the_targets_in_whole_copies(spark):
 
 
 def test_best_fit_uses_the_tightest_shard():
-    placed, shards = best_fit_decreasing([6, 5, 4, 3, 2], 10)
-    assert shards == 2 and placed[0] == placed[2] and placed[1] == placed[3] == placed[4]
+    runs, shards = best_fit_decreasing([(s, 1) for s in (6, 5, 4, 3, 2)], 10)
+    placed = {size: shard for size, _, _, shard in runs}
+    assert shards == 2 and placed[6] == placed[4] and placed[5] == placed[3] == placed[2]
+
+
+def test_size_classes_pack_like_single_groups():
+    """Against a plain best-fit-decreasing that looks at every shard for every group."""
     dice = random.Random(4)
-    sizes = [dice.randrange(1, 1000) for _ in range(500)]
-    loads = np.bincount(pack_into(sizes, 8), sizes, 8)
-    assert loads.max() - loads.min() < 0.01 * loads.mean()
+    for capacity in (40, 1000, 1500):
+        sizes = sorted((dice.randrange(1, 60) for _ in range(400)), reverse=True)
+        free, of_size = [], defaultdict(list)
+        for size in sizes:
+            fits = [(f, i) for i, f in enumerate(free) if f >= size]
+            if not fits:
+                free.append(capacity)
+            shard = min(fits)[1] if fits else len(free) - 1
+            free[shard] -= size
+            of_size[size].append(shard)
+        runs, shards = best_fit_decreasing([(s, len(x)) for s, x in of_size.items()], capacity)
+        found = defaultdict(list)
+        for size, first, end, shard in runs:
+            assert first == len(found[size])
+            found[size] += [shard] * (end - first)
+        assert shards == len(free) and found == of_size
+
+
+def test_shards_get_nearly_equal_bytes(docs):
+    dice = random.Random(12)
+    rows = [(i, "x" * dice.choice([5, 300, dice.randrange(1, 3000), 70_001 + i % 3]) + str(i % 900)) for i in range(1000)]
+    found = assign_shards(docs(rows), 4).groupBy("shard").agg(F.sum("size")).collect()
+    loads = [r[1] for r in found]
+    assert len(loads) == 4 and max(loads) - min(loads) < 0.01 * sum(loads) / 4
+    assert sum(loads) == sum(len(t) + 1 for _, t in rows)
 
 
 def test_shards_keep_equal_texts_together(docs):
@@ -200,6 +244,22 @@ def test_boilerplate_inside_the_article_is_left_out(extra):
     assert main_text(f'<main class="content">{STORY}{extra}</main>') == STORY_TEXT
 
 
+@pytest.mark.parametrize("part", [
+    '<h2 id="related-work">Related work</h2>', '<h2 id="privacy">Privacy</h2>', '<section id="search-algorithms"><p>Search</p></section>',
+    '<ul><li><a href="/a">A source</a></li><li><a href="/b">Another one</a></li></ul>',
+])
+def test_parts_named_after_a_topic_and_lists_of_links_stay(part):
+    lines = re.sub(r"<[^>]*>", "\n", part).split("\n")
+    assert main_text(f"<article>{STORY}{part}</article>") == "\n".join([STORY_TEXT, *filter(None, lines)])
+
+
+def test_short_pages_and_headers():
+    assert main_text("<title>T</title><p>One.</p><p>Two.</p><p>Three.</p>") == "One.\nTwo.\nThree."
+    assert main_text("<nav><a href=/>Home</a></nav><p>One.</p><footer>Two</footer>") == "One."
+    assert main_text(f'<main class="content"><header>Our shop, open every day</header>{STORY}</main>') == STORY_TEXT
+    assert main_text(f'<article>{STORY}<section id="comments"><p>I liked it.</p></section></article>') == STORY_TEXT
+
+
 def test_all_posts_of_a_list_are_kept():
     posts = "".join(f'<article class="post tag-search">{STORY}</article>' for _ in range(3))
     assert main_text(f'<div class="search-results">{posts}</div>') == "\n".join([STORY_TEXT] * 3)

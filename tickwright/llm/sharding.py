@@ -1,11 +1,10 @@
 """Pack documents into shards of nearly equal bytes; equal texts stay together.
 
-Groups are packed best-fit-decreasing: the largest first, each into the
-fullest shard that still has room.  Only groups above a fixed fraction of all
-bytes are packed one by one, and there can be no more than that fraction
-allows.  The others are first gathered by hash into a fixed number of parcels.
-Both counts are parameters, so the packing itself stays small however many
-documents there are.
+Groups of equal texts are packed best-fit-decreasing: the largest first, each
+into the fullest shard that still has room.  Groups of one size are all alike
+to the packing, so it needs only the sizes and how many groups have each.
+Sizes are rounded up to 16 binary digits, which changes none below 64 KiB and
+leaves at most 32,768 sizes for each doubling, however many groups there are.
 """
 
 from __future__ import annotations
@@ -18,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.tables import corpus_table, stored
 
-#: Parcels for small groups, and the most groups that are packed one by one.
-PARCELS = 2048
+#: Binary digits to which group sizes are rounded up.
+SIZE_DIGITS = 16
+#: A group with more than this share of all rows is hot; there can be no more of them than its inverse.
+HOT_SHARE = 1 / 2048
 #: Rows of a shard that get their slots in one task, on average.
 SLOT_ROWS = 200_000
 
@@ -55,45 +56,51 @@ def _merge(a: _Bin | None, b: _Bin | None) -> _Bin | None:
     return b
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], int]:
-    """Shard of each item, and the number of shards of ``capacity`` bytes that it takes.
+def best_fit_decreasing(classes: list[tuple[int, int]], capacity: int) -> tuple[list[tuple[int, int, int, int]], int]:
+    """Pack ``(size, groups)`` classes into shards of ``capacity`` bytes.
 
-    Items go in by falling size, each into the shard whose free space fits
-    most tightly; a new shard opens only when none has room.  An item above
-    the capacity gets a shard of its own.
+    Returns runs ``(size, first, end, shard)``, where the groups of a size are
+    numbered from 0, and the number of shards.  Groups go in by falling size,
+    each into the shard whose free space fits most tightly; a new shard opens
+    only when none has room.  A shard that was the tightest for a group stays
+    so for the next of that size, until it has no more room, so they go in
+    together.  A group above the capacity gets a shard of its own.
     """
-    dice, root, placed, shards = random.Random(0), None, [0] * len(sizes), 0
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        below, fitting = _split(root, (sizes[i], -1))
-        if fitting is None:
-            free, shard = capacity, shards
-            shards += 1
-        else:
-            tightest = fitting
-            while tightest.left:
-                tightest = tightest.left
-            free, shard = tightest.key
-            _, fitting = _split(fitting, (free, shard + 1))
-        placed[i] = shard
-        left = _Bin((free - sizes[i], shard), dice.random())
-        low, high = _split(_merge(below, fitting), left.key)
-        root = _merge(_merge(low, left), high)
-    return placed, shards
-
-
-def pack_into(sizes: list[int], shards: int) -> list[int]:
-    """Pack items into ``shards`` shards, lowering their capacity as far as best-fit-decreasing can follow.
+    dice, root, runs, shards = random.Random(0), None, [], 0
+    for size, groups in sorted(classes, reverse=True):
+        first = 0
+        while first < groups:
+            below, fitting = _split(root, (size, -1))
+            if fitting is None:
+                free, shard = capacity, shards
+                shards += 1
+            else:
+                tightest = fitting
+                while tightest.left:
+                    tightest = tightest.left
+                free, shard = tightest.key
+                _, fitting = _split(fitting, (free, shard + 1))
+            end = min(groups, first + max(1, free // size))
+            runs.append((size, first, end, shard))
+            left = _Bin((free - size * (end - first), shard), dice.random())
+            low, high = _split(_merge(below, fitting), left.key)
+            root, first = _merge(_merge(low, left), high), end
+    return runs, shards
+
+
+def pack_into(classes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int, int]]:
+    """Runs that fill ``shards`` shards, with their capacity lowered as far as best-fit-decreasing can follow.
 
     The search ends within a two-thousandth of the mean shard.
     """
-    total = sum(sizes)
-    low, high = max([-(-total // shards), *sizes]), max([1, *sizes]) + -(-total // shards)
-    best = best_fit_decreasing(sizes, high)[0]
+    total, largest = sum(s * n for s, n in classes), max((s for s, _ in classes), default=1)
+    low, high = max(-(-total // shards), largest), largest + -(-total // shards)
+    best = best_fit_decreasing(classes, high)[0]
     while high - low > total // (2000 * shards):
         middle = (low + high) // 2
-        placed, used = best_fit_decreasing(sizes, middle)
+        runs, used = best_fit_decreasing(classes, middle)
         if used <= shards:
-            best, high = placed, middle
+            best, high = runs, middle
         else:
             low = middle + 1
     return best
@@ -116,31 +123,33 @@ def assign_shards(docs: DataFrame, shards: int = 8, carry: list[str] | None = No
     rows = docs.select(
         F.struct(*(carry or docs.columns)).alias("row"), _size(F.col("text")).alias("size"),
         F.xxhash64(missing, body).alias("group_a"), F.xxhash64(F.lit(1), missing, body).alias("group_b"))
-    parcel = F.pmod(F.col("group_a"), F.lit(PARCELS)).cast("int").alias("parcel")
     groups = rows.groupBy("group_a", "group_b").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    groups = stored(groups, "groups")
-    total, count = groups.agg(F.sum("bytes"), F.sum("rows")).first()
-    large = groups.where(F.col("bytes") > (total or 0) // PARCELS).select("group_a", "group_b", "bytes").collect()
-    small = groups.where(F.col("bytes") <= (total or 0) // PARCELS).groupBy(parcel).agg(F.sum("bytes")).collect()
-    placed = pack_into([g[2] for g in large] + [p[1] for p in small], shards)
-
-    spark = docs.sparkSession
-    by_group = spark.createDataFrame([(g[0], g[1], s) for g, s in zip(large, placed)], "group_a long, group_b long, own int")
-    by_parcel = spark.createDataFrame([(p[0], s) for p, s in zip(small, placed[len(large):])], "parcel int, common int")
-    dealt = rows.withColumn("parcel", parcel).join(F.broadcast(by_group), ["group_a", "group_b"], "left").join(
-        F.broadcast(by_parcel), "parcel", "left").select("row", "size", F.coalesce("own", "common").alias("shard"))
-    return _with_slots(dealt, max(1, (count or 0) // (shards * SLOT_ROWS)))
-
-
-def _with_slots(dealt: DataFrame, pieces: int) -> DataFrame:
-    """Number the rows of each shard: count by piece, then number within each piece."""
-    dealt = dealt.withColumn("piece", F.pmod(F.xxhash64("row.doc_id"), F.lit(pieces)))
-    counts = dealt.groupBy("shard", "piece").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("shard", "piece").orderBy("row.doc_id")
-    return dealt.withColumn("place", F.row_number().over(inside) - 1).join(starts, ["shard", "piece"]).select(
-        "row", "size", "shard", (F.col("start") + F.col("place")).alias("slot"))
+    unit = F.pow(F.lit(2), F.greatest(F.length(F.bin("bytes")) - SIZE_DIGITS, F.lit(0))).cast("long")
+    groups = stored(groups.withColumn("bytes", F.ceil(F.col("bytes") / unit) * unit), "groups")
+    classes = groups.groupBy("bytes").agg(F.count("*"), F.sum("rows")).collect()
+    count = sum(c[2] for c in classes)
+    runs = docs.sparkSession.createDataFrame(pack_into([(c[0], c[1]) for c in classes], shards), "bytes long, first long, end long, shard int")
+
+    numbered = _numbered(groups, ["bytes"], ["group_a", "group_b"], max(1, sum(c[1] for c in classes) // SLOT_ROWS), "number")
+    placed = numbered.join(runs, "bytes").where("first <= number and number < end").select("group_a", "group_b", "rows", "shard")
+    placed = stored(placed, "placed")
+    hot = placed.where(F.col("rows") > count * HOT_SHARE).select("group_a", "group_b", F.col("shard").alias("hot"))
+    # Rows of hot groups know their shard before the shuffle, so they may go anywhere in it.
+    dealt = rows.join(F.broadcast(hot), ["group_a", "group_b"], "left").withColumn(
+        "group_a", F.when(F.col("hot").isNull(), F.col("group_a")).otherwise(F.xxhash64("row.doc_id")))
+    dealt = dealt.join(placed.drop("rows"), ["group_a", "group_b"], "left").select("row", "size", F.coalesce("hot", "shard").alias("shard"))
+    return _numbered(dealt, ["shard"], ["row.doc_id"], max(1, count // (shards * SLOT_ROWS)), "slot")
+
+
+def _numbered(rows: DataFrame, within: list[str], order: list[str], pieces: int, name: str) -> DataFrame:
+    """Number the rows of each value of ``within`` from 0: count by piece, then number within each piece."""
+    rows = rows.withColumn("piece", F.pmod(F.xxhash64(*order), F.lit(pieces)))
+    counts = rows.groupBy(*within, "piece").agg(F.count("*").alias("n"))
+    before = Window.partitionBy(*within).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*within, "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy(*within, "piece").orderBy(*order)
+    return rows.withColumn("place", F.row_number().over(inside) - 1).join(starts, [*within, "piece"]).withColumn(
+        name, F.col("start") + F.col("place")).drop("piece", "place", "start")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
