@@ -15,13 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwright.llm.tables import corpus_table, stored
+from tickwright.llm.tables import broadcast_if_small, corpus_table, stored
 
 #: Binary digits to which group sizes are rounded up.
 SIZE_DIGITS = 16
 #: A group with more than this share of all rows is hot; there can be no more of them than its inverse.
 HOT_SHARE = 1 / 2048
-#: Rows of a shard that get their slots in one task, on average.
+#: Rows of a shard that get their slots in one task, at most on average.
 SLOT_ROWS = 200_000
 
 
@@ -128,7 +128,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, carry: list[str] | None = No
     groups = stored(groups.withColumn("bytes", F.ceil(F.col("bytes") / unit) * unit), "groups")
     classes = groups.groupBy("bytes").agg(F.count("*"), F.sum("rows")).collect()
     count = sum(c[2] for c in classes)
-    runs = docs.sparkSession.createDataFrame(pack_into([(c[0], c[1]) for c in classes], shards), "bytes long, first long, end long, shard int")
+    runs = pack_into([(c[0], c[1]) for c in classes], shards)
+    runs = broadcast_if_small(docs.sparkSession.createDataFrame(runs, "bytes long, first long, end long, shard int"), len(runs))
 
     numbered = _numbered(groups, ["bytes"], ["group_a", "group_b"], max(1, sum(c[1] for c in classes) // SLOT_ROWS), "number")
     placed = numbered.join(runs, "bytes").where("first <= number and number < end").select("group_a", "group_b", "rows", "shard")
@@ -138,7 +139,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, carry: list[str] | None = No
     dealt = rows.join(F.broadcast(hot), ["group_a", "group_b"], "left").withColumn(
         "group_a", F.when(F.col("hot").isNull(), F.col("group_a")).otherwise(F.xxhash64("row.doc_id")))
     dealt = dealt.join(placed.drop("rows"), ["group_a", "group_b"], "left").select("row", "size", F.coalesce("hot", "shard").alias("shard"))
-    return _numbered(dealt, ["shard"], ["row.doc_id"], max(1, count // (shards * SLOT_ROWS)), "slot")
+    return _numbered(dealt, ["shard"], ["row.doc_id"], max(1, count // SLOT_ROWS), "slot")
 
 
 def _numbered(rows: DataFrame, within: list[str], order: list[str], pieces: int, name: str) -> DataFrame:
