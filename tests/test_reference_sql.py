@@ -24,6 +24,7 @@ JOBS = {
     "candle_colour": candle_history.candle_colour,
     "series_coverage": candle_history.series_coverage,
     "candle_gap_report": candle_history.candle_gap_report,
+    "fill_history_gaps": candle_history.fill_history_gaps,
     "feed_quality_audit": candle_history.feed_quality_audit,
     "feed_vs_tick_candles": candle_history.feed_vs_tick_candles,
     "latest_features": candle_history.latest_features,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.operators.features import FEATURE_COLUMNS, build_features
+from tickwright.operators.gap_filling import fill_gaps, history_gaps, series_ticks
 from tickwright.operators.history import extract_history, is_forming
 from tickwright.operators.incremental import update_features
 from tickwright.operators.ticks import to_sized_candles
@@ -81,17 +82,13 @@ def series_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def candle_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Every hole between consecutive bars of a series, with the number of missing bars."""
-    h = candle_history(spark, root).select(*SERIES, "ts")
-    w = Window.partitionBy(*SERIES).orderBy("ts")
-    h = h.withColumn("_prev", F.lag("ts").over(w))
-    step = F.unix_seconds("ts") - F.unix_seconds("_prev")
-    gaps = h.filter(step > F.col("timeframe"))
-    return gaps.select(
-        *SERIES,
-        F.timestamp_seconds(F.unix_seconds("_prev") + F.col("timeframe")).alias("gap_start"),
-        F.col("ts").alias("gap_end"),
-        F.floor(step / F.col("timeframe") - 1).cast("long").alias("missing_bars"),
-    )
+    return history_gaps(candle_history(spark, root))
+
+
+def fill_history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The candle history with its gaps closed, as far as recorded ticks in trading hours reach."""
+    ticks = series_ticks(read_table(spark, root, "ticks"), read_table(spark, root, "instrument_catalog"))
+    return fill_gaps(candle_history(spark, root), ticks)
 
 
 def feed_quality_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -168,5 +165,5 @@ def feed_vs_tick_candles(spark: SparkSession, root: str) -> DataFrame:
 __all__ = [
     "FEATURE_COLUMNS", "build_feature_set", "candle_colour", "candle_gap_report", "candle_history",
     "edge_candles", "extract_candle_history", "feed_quality_audit", "feed_vs_tick_candles",
-    "incremental_feature_update", "last_candles", "latest_features", "series_coverage",
+    "fill_history_gaps", "incremental_feature_update", "last_candles", "latest_features", "series_coverage",
 ]

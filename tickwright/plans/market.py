@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.names import strip_prefix
 from tickwright.functions.pricing import payout_from_commission
-from tickwright.functions.timecols import epoch_fraction
 from tickwright.operators.catalog import (REFRESH_ORDER, asset_names, binary_open, catalog_at, name_key,
-                                          open_by_schedule, with_snapshot)
+                                          open_by_schedule)
+from tickwright.operators.gap_filling import with_closed_reason
 from tickwright.sources.backfill import page_plan
 from tickwright.sources.tables import read_table
 
@@ -44,13 +44,7 @@ def closed_market_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Ticks that arrived while their asset's digital schedule was closed, with the reason."""
     ticks = read_table(spark, root, "ticks").select("tick_id", "active_id", "ts").dropDuplicates(["tick_id"])
     cat = read_table(spark, root, "instrument_catalog")
-    t = with_snapshot(ticks, cat, "ts")
-    digital = cat.filter(F.col("catalog") == "digital").select("snapshot_at", "active_id", "schedule",
-                                                                 F.lit(True).alias("_listed"))
-    j = t.join(F.broadcast(digital), ["snapshot_at", "active_id"], "left")
-    is_open = open_by_schedule("schedule", epoch_fraction("ts"))
-    reason = F.when(F.col("_listed").isNull(), "no_listing").when(~is_open, "outside_schedule")
-    return j.select("tick_id", "active_id", "ts", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return with_closed_reason(ticks, cat).filter(F.col("reason").isNotNull())
 
 
 def market_status(spark: SparkSession, root: str,
