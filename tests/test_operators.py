@@ -200,3 +200,16 @@ def test_profile_from_window_summaries_equals_profile_of_arrays(spark):
     b = profile_stats(prepare(feats, seq_len=6, test_size=0.3, stats_only=True).windows).toPandas() \
         .sort_values("split").reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b[a.columns], check_dtype=False, rtol=1e-6, atol=1e-6)
+
+
+def test_packed_windows_hold_the_same_windows_in_little_room(spark):
+    from tickwright.operators.sequences import CutWindows, window_labels
+    feats = build_features(random_candles(spark, n_series=2, n=200))
+    rows = prepare(feats, seq_len=40, test_size=0.25).windows.toPandas().sort_values(["symbol", "end_ts"])
+    blocks = prepare(feats, seq_len=40, test_size=0.25, block_rows=50, packed=True).windows.toPandas()
+    labels = window_labels(blocks)
+    order = labels.sort_values(["symbol", "end_ts"]).index.to_numpy()
+    X = np.stack([np.stack(x) for x in rows["x"]])
+    np.testing.assert_array_equal(CutWindows(blocks)[order], X)
+    np.testing.assert_array_equal(labels["y"].to_numpy()[order], rows["y"].to_numpy())
+    assert blocks["bars"].map(len).sum() < X.nbytes / 5
