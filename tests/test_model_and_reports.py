@@ -190,3 +190,11 @@ def test_training_sends_the_driver_one_set_of_weights(spark):
     finally:
         conf.set("spark.driver.maxResultSize", before)
     assert len(res.history) == 1 and np.isfinite(res.history["train_loss"]).all()
+
+
+def test_each_series_is_trained_in_a_task_of_its_own(spark):
+    w = sine_windows(spark, n=20, L=4)
+    for name in ("COS", "TAN"):
+        w = w.unionByName(sine_windows(spark, n=20, L=4).withColumn("symbol", F.lit(name)))
+    out = per_series_models(w, ModelConfig(units=(2, 2, 2), epochs=1))
+    assert out.select("symbol", F.spark_partition_id().alias("task")).distinct().toPandas()["task"].nunique() == 3
