@@ -213,3 +213,13 @@ def test_packed_windows_hold_the_same_windows_in_little_room(spark):
     np.testing.assert_array_equal(CutWindows(blocks)[order], X)
     np.testing.assert_array_equal(labels["y"].to_numpy()[order], rows["y"].to_numpy())
     assert blocks["bars"].map(len).sum() < X.nbytes / 5
+
+
+def test_windows_are_cut_a_few_at_a_time(spark):
+    from tickwright.operators.sequences import _CUT_AT_ONCE, _expanded, _summaries
+    import pyarrow as pa
+    feats = build_features(random_candles(spark, n_series=1, n=600))
+    blocks = prepare(feats, seq_len=5, packed=True).windows.toPandas()
+    for pieces in (_summaries([blocks]), _expanded([pa.RecordBatch.from_pandas(blocks)])):
+        sizes = [len(piece) for piece in pieces]
+        assert sum(sizes) > 2 * _CUT_AT_ONCE and max(sizes) <= _CUT_AT_ONCE
