@@ -223,3 +223,16 @@ def test_windows_are_cut_a_few_at_a_time(spark):
     for pieces in (_summaries([blocks]), _expanded([pa.RecordBatch.from_pandas(blocks)])):
         sizes = [len(piece) for piece in pieces]
         assert sum(sizes) > 2 * _CUT_AT_ONCE and max(sizes) <= _CUT_AT_ONCE
+
+
+def test_bars_of_all_sizes_deal_the_ticks_once(spark, sf001):
+    from tickwright.operators.ticks import to_multi_candles
+    from tickwright.sources.tables import read_table
+    ticks = read_table(spark, sf001, "ticks")
+    inside_an_hour = to_multi_candles(ticks, (1, 5, 60, 3600))
+    plan = inside_an_hour._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # copies by tick_id, then asset and hour
+    sizes = (1, 7, 60, 3600, 7200, 604800)  # 7 neither divides an hour nor holds whole ones
+    totals = to_multi_candles(ticks, sizes, offset_s=4 * 86400).groupBy("size").agg(F.sum("ticks").alias("n"), F.max("high").alias("h"))
+    rows = totals.collect()
+    assert {r["size"] for r in rows} == set(sizes) and len({(r["n"], r["h"]) for r in rows}) == 1

@@ -11,6 +11,7 @@ that holds a tenth of all ticks never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tickwright.functions.timecols import bucket_start_micros
 # The nineteen bar sizes (seconds) the broker serves, from one second to thirty days.
 BROKER_SIZES = (1, 5, 10, 15, 30, 60, 120, 300, 600, 900, 1800, 3600, 7200, 14400, 28800,
                 43200, 86400, 604800, 2592000)
+_HOUR = 3600
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
@@ -83,12 +85,23 @@ def to_multi_candles(ticks: DataFrame, sizes: Sequence[int] = BROKER_SIZES, key:
     (``4 * 86400`` makes weeks start on Monday).  The roll-up orders by
     whole-second bar starts, which are unique per asset, so it plans as a
     hash aggregate.
+
+    Ticks are dealt by asset and hour once.  Bars that lie within an hour are
+    built where their ticks are; bars of whole hours come from hourly bars.
     """
-    secs = to_candles(ticks, 1, key, with_symbol=False).withColumn("_s", F.unix_seconds("ts"))
-    size_arr = F.array(*[F.lit(int(s)) for s in sizes])
-    exploded = secs.select(key, "_s", "open", "high", "low", "close", "volume", "ticks",
-                           F.explode(size_arr).alias("size"))
-    return _roll_up(exploded, key, offset_s)
+    second = F.unix_seconds("ts")
+    t = distinct_ticks(usable_ticks(ticks)).select(
+        key, "ts", "tick_id", "price", "qty", second.alias("_s"),
+        (second - F.pmod(second - F.lit(offset_s), F.lit(_HOUR))).alias("_hour")).repartition(key, "_hour")
+    secs = t.groupBy(key, "_hour", "_s").agg(*_ohlc_aggs())
+    hours = secs.withColumn("size", F.lit(_HOUR))
+    hours = _roll_up(hours, key, offset_s, "_hour").withColumn("_s", F.unix_seconds("ts")).drop("size", "ts")
+    inside = [s for s in sizes if _HOUR % s == 0]
+    whole = [s for s in sizes if s % _HOUR == 0 and s not in inside]
+    others = [s for s in sizes if s not in inside and s not in whole]
+    parts = [_roll_up(bars.withColumn("size", F.explode(F.array(*[F.lit(int(s)) for s in some]))), key, offset_s, *within)
+             for bars, some, within in ((secs, inside, ("_hour",)), (hours, whole, ()), (secs, others, ())) if some]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def to_sized_candles(ticks: DataFrame, sizes: DataFrame, key: str = "active_id") -> DataFrame:
@@ -99,10 +112,11 @@ def to_sized_candles(ticks: DataFrame, sizes: DataFrame, key: str = "active_id")
     return _roll_up(exploded, key)
 
 
-def _roll_up(exploded: DataFrame, key: str, offset_s: int = 0) -> DataFrame:
+def _roll_up(exploded: DataFrame, key: str, offset_s: int = 0, *within: str) -> DataFrame:
+    """Bars of each row's ``size``; ``within`` names columns that are constant in a bar and by which the rows are dealt."""
     shifted = F.col("_s") - F.lit(offset_s)
     exploded = exploded.withColumn("_b", F.col("_s") - F.pmod(shifted, F.col("size").cast("long")))
-    out = exploded.groupBy(key, "size", "_b").agg(
+    out = exploded.groupBy(key, *within, "size", "_b").agg(
         F.min_by("open", "_s").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
