@@ -48,3 +48,8 @@ def test_only_bars_that_fit_a_gap_are_added(spark, tmp_path):
 def test_empty_tables(spark):
     assert fill_gaps(bars(spark, []), ticks(spark, [1])).count() == 0
     assert fill_gaps(bars(spark, [0, 600]), ticks(spark, [])).count() == 2
+
+
+def test_no_bar_is_compared_with_all_later_ones(spark):
+    plan = fill_gaps(bars(spark, [0, 600]), ticks(spark, [1]))._jdf.queryExecution().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan

@@ -61,9 +61,10 @@ def fill_gaps(history: DataFrame, ticks: DataFrame) -> DataFrame:
     both = history.select(*CANDLE_COLUMNS, F.lit("history").alias("source")).unionByName(
         bars.withColumn("volume", F.col("volume").cast("double")).select(*CANDLE_COLUMNS, F.lit("ticks").alias("source")))
     known = F.when(F.col("source") == "history", F.unix_micros("ts"))
-    in_order = Window.partitionBy(*SERIES).orderBy("ts")
-    before = F.max(known).over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.min(known).over(in_order.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    # Both run from an end of the series, as a frame that reaches ahead to its end is gone through again for every row.
+    series = Window.partitionBy(*SERIES)
+    before = F.max(known).over(series.orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.min(known).over(series.orderBy(F.desc("ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
     length, start = F.col("timeframe") * F.lit(1_000_000).cast("long"), F.unix_micros("ts")
     fits = (F.col("_before") + length <= start) & (start + length <= F.col("_after"))
     return both.withColumn("_before", before).withColumn("_after", after).filter(
