@@ -199,3 +199,12 @@ def test_an_unfinished_batch_leaves_no_trace(spark, tmp_path):
     two.write.parquet(os.path.join(tables.path, "state", "1.broken", "s"))
     assert [r[0] for r in tables.state("s", "n int").collect()] == [1] == [r[0] for r in tables.log("l", "n int").collect()]
     assert set(tables.commits()) == {0}
+
+
+def test_state_is_picked_by_many_tasks_and_written_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickwright.streaming.state_tables.FILE_ROWS", 30)
+    tables = StateTables(spark, str(tmp_path / "state"))
+    tables.commit(0, {"s": spark.range(0, 100, 1, 4).withColumn("task", F.spark_partition_id())}, {})
+    state = tables.state("s", "id long, task int")
+    assert state.count() == 100 and state.select("task").distinct().count() == 4
+    assert len(state.inputFiles()) == 4

@@ -9,6 +9,7 @@ skipped, and if not, it starts again from the state before it.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import uuid
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 
 #: States that this run has written and keeps, for readers that still use an older one.
 KEPT_STATES = 5
+#: Rows of a state table that go into one file.
+FILE_ROWS = 500_000
 
 
 class StateTables:
@@ -42,7 +45,10 @@ class StateTables:
         attempt = uuid.uuid4().hex[:12]
         folder = os.path.join(self.path, "state", f"{batch}.{attempt}")
         for name, table in state.items():
-            table.coalesce(1).write.parquet(os.path.join(folder, name))
+            # Only rows of the state reach the tasks that write it, not the micro-batch that they are picked from.
+            table = table.persist()
+            table.repartition(max(1, math.ceil(table.count() / FILE_ROWS))).write.parquet(os.path.join(folder, name))
+            table.unpersist()
         for name, table in log.items():
             table.write.parquet(os.path.join(self.path, "log", name, f"{batch}.{attempt}"))
         path, files = self._files(os.path.join(self.path, "commits", f"{batch}.{attempt}"))
