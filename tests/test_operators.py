@@ -202,6 +202,12 @@ def test_profile_from_window_summaries_equals_profile_of_arrays(spark):
     pd.testing.assert_frame_equal(a, b[a.columns], check_dtype=False, rtol=1e-6, atol=1e-6)
 
 
+def test_windows_are_summarised_in_the_task_that_packs_their_block(spark):
+    feats = build_features(random_candles(spark, n_series=1, n=30))
+    plan = prepare(feats, seq_len=6, stats_only=True).windows._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan and "MapInPandas" not in plan.replace("FlatMapGroupsInPandas", "")
+
+
 def test_packed_windows_hold_the_same_windows_in_little_room(spark):
     from tickwright.operators.sequences import CutWindows, window_labels
     feats = build_features(random_candles(spark, n_series=2, n=200))
