@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import lstm
 from tickwright.operators.reports import parse_params
-from tickwright.operators.training import ModelConfig, per_series_models, predict_windows, train
+from tickwright.operators.training import ModelConfig, deal_windows, per_series_models, predict_windows, train
 from tickwright.plans import message_log, tick_bars
 from tickwright.plans.forecasting import run_report_history, score_and_report, window_metrics
 from tickwright.schemas import FEED_CANDLES
@@ -69,6 +69,16 @@ def test_loss_falls_on_a_sine_wave(spark):
     assert m["rmse"] == pytest.approx(float(np.sqrt(np.mean(e * e))), rel=1e-9)
 
 
+def test_runs_on_shards_dealt_once_equal_runs_that_deal_their_own(spark, monkeypatch):
+    w = sine_windows(spark).cache()
+    cfg = ModelConfig(units=(4, 4, 4), batch=32, epochs=2, rows_per_shard=64)
+    own = train(w, cfg).history
+    dealt = deal_windows(w, cfg)
+    monkeypatch.setattr("tickwright.operators.training.cut_lineage", None)  # nothing more may be stored
+    for _ in range(2):
+        pd.testing.assert_frame_equal(train(dealt, cfg).history, own)
+
+
 def test_per_series_models_report_their_own_errors(spark):
     w = sine_windows(spark, n=80, L=8)
     out = per_series_models(w, ModelConfig(units=(4, 4, 4), epochs=5, patience=5, batch=16)).collect()
