@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import lstm
 from tickwright.operators.reports import parse_params
-from tickwright.operators.training import ModelConfig, deal_windows, per_series_models, predict_windows, train
+from tickwright.operators.sequences import FEATURES
+from tickwright.operators.training import ModelConfig, deal_windows, per_series_models, predict_windows, to_arrays, train
 from tickwright.plans import message_log, tick_bars
 from tickwright.plans.forecasting import run_report_history, score_and_report, window_metrics
 from tickwright.schemas import FEED_CANDLES
@@ -79,6 +80,20 @@ def test_runs_on_shards_dealt_once_equal_runs_that_deal_their_own(spark, monkeyp
         pd.testing.assert_frame_equal(train(dealt, cfg).history, own)
 
 
+def test_few_windows_are_dealt_to_all_cores(spark):
+    rng, steps, n = np.random.default_rng(0), 5, 250
+    blocks = [("train", steps, bytearray(rng.random((n + steps - 1, len(FEATURES))).tobytes()), list(range(steps - 1, n + steps - 1)),
+               [float(n * b + i) for i in range(n)]) for b in range(2)]
+    w = spark.createDataFrame(blocks, "split string, steps int, bars binary, last_bar array<int>, y array<float>").coalesce(1)
+    dealt = deal_windows(w, ModelConfig(batch=16))
+    assert dealt.shards == spark.sparkContext.defaultParallelism > 1
+    sizes = [r["n"] for r in dealt.train.groupBy(F.spark_partition_id()).agg(F.sum(F.size("y")).alias("n")).collect()]
+    assert len(sizes) == dealt.shards and max(sizes) < n
+    (X, y), (X0, y0) = (to_arrays(t.toPandas()) for t in (dealt.train, w))
+    order = np.argsort(y)
+    assert (y[order] == y0).all() and (X[order] == X0[:]).all()  # every window once, with its own bars and label
+
+
 def test_per_series_models_report_their_own_errors(spark):
     w = sine_windows(spark, n=80, L=8)
     out = per_series_models(w, ModelConfig(units=(4, 4, 4), epochs=5, patience=5, batch=16)).collect()
