@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,24 @@ def test_gradients_match_finite_differences(monkeypatch):
             assert num == pytest.approx(g[k].reshape(-1)[j], rel=1e-4, abs=1e-8), k
 
 
+def test_batches_share_their_arrays_and_keep_their_own_results():
+    rng = np.random.default_rng(0)
+    p = lstm.init_params(3, (32, 16, 8), seed=1)
+    batches = [(rng.standard_normal((n, 50, 3)).astype(np.float32), rng.standard_normal(n).astype(np.float32)) for n in (64, 40, 64)]
+    room = lstm.Buffers()
+    peaks = []
+    for X, y in batches:
+        alone = lstm.loss_and_grads(p, X, y, 0.1, np.random.default_rng(5))
+        tracemalloc.start()
+        shared = lstm.loss_and_grads(p, X, y, 0.1, np.random.default_rng(5), room)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert shared[0] == alone[0]
+        assert all(np.array_equal(shared[1][k], alone[1][k]) for k in p)
+        assert np.allclose(lstm.predict(p, X, 32), lstm.forward(p, X)[0], atol=1e-6)
+    assert max(peaks[1:]) < peaks[0] / 5
+
+
 def sine_windows(spark, n=160, L=12):
     t = np.arange(n + L + 1)
     s = np.sin(t / 5.0)
