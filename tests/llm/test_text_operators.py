@@ -24,7 +24,7 @@ from tickwright.llm.mixing import mix_sources, source_targets
 from tickwright.llm.neighbours import nearest_neighbours
 from tickwright.llm.sharding import assign_shards, best_fit_decreasing, pack_into
 from tickwright.llm.similarity_join import similar_documents
-from tickwright.llm.token_files import WaveletMatrix, describe_documents, token_counts, write_token_files
+from tickwright.llm.token_files import WaveletMatrix, WordEncoder, describe_documents, token_counts, write_token_files
 from tickwright.llm.toxicity import score_toxicity, train_toxicity
 from tickwright.llm.words import BLANK_SEPARATED, shingles, word_table
 
@@ -381,3 +381,15 @@ def test_token_files_hold_what_the_tokenizer_says(spark, docs, tmp_path, name):
     starts = np.cumsum([0, *map(len, ids)]).tolist()
     assert found == {i: (starts[i], len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in enumerate(ids)}
     assert sum(r["n"] for r in token_counts(spark, str(tmp_path / "tokens"), 2).collect()) == sum(x.count(2) for x in ids)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_forms_of_a_known_word_need_no_encoding():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made up: accents, composed or not, punctuation inside and after words, and a name of a control token.
+    texts = ["plain words, Stra\u00dfe \u00c9t\u00e9... e\u0301te\u0301", None, "don't IT'S a-b x9 (so) $$$ ab$$$ <|endoftext|> zz</w>", "\u0130 \u03a3\u03c2 a\u00a0b"]
+    whole = [np.array(encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == whole
+    encoder.tokenizer = encoder.bare = object()  # nothing is left that could encode
+    plain, words, end = (encoder.known[w] for w in (b"plain", b"words", b","))
+    assert encoder.encode(["WORDS, Plain, words"]) == [words + end + plain + end + words]

@@ -11,8 +11,10 @@ times an id occurs, and where.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.llm.tables import corpus_table
+from tickwright.llm.words import slices
 from tickwright.session import shared_dir
 
 #: Ids in one shard; a longer document makes a longer shard.
@@ -29,6 +32,11 @@ SHARD_TOKENS = 4_000_000
 CACHED_WORDS = 1_500_000
 END_OF_DOCUMENT = 2
 _BLOCK = 512
+#: Every pair of small letters, and the accented ones of Latin-1; the same in capitals; and what may follow a word.
+_SMALL = "".join(a + b for a in ascii_lowercase for b in ascii_lowercase) + "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+_CAPITALS = _SMALL.upper()
+_CLOSING = punctuation.replace("'", "")
+_PLAIN = re.compile(f"([A-Za-zÀ-ÖØ-Þà-öø-þ]+)([{re.escape(_CLOSING)}]*)")
 
 
 class WaveletMatrix:
@@ -125,6 +133,10 @@ class WaveletMatrix:
         return ids
 
 
+def _split(splitter, text: str) -> list[str]:
+    return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
 class WordEncoder:
     """Encode texts word by word, remembering the ids of words.
 
@@ -147,6 +159,37 @@ class WordEncoder:
         mark = np.frombuffer(self._whole(self._MARK), "<u4")
         self.mark_id = int(mark[0]) if len(mark) == 1 else None
         self.by_word = self.mark_id is not None and self._whole(self._TRIAL) == b"".join(map(self._whole, self._TRIAL.split()))
+        self.lowers = self._pieces(_CAPITALS) == self._pieces(_CAPITALS.lower())
+        self.bare = self._bare() if self.by_word else None
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the model gets to see of a text."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return _split(self.tokenizer.pre_tokenizer, text)
+
+    def _bare(self):
+        """The model without the steps before it that leave words of plain letters as they are, or None.
+
+        It must mark the last token of each word, which tells words apart again.
+        """
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if not suffix or any(_PLAIN.match(token.content) for token in added):  # these are found inside words too
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        for splitter in (WhitespaceSplit(), Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])):
+            same = all(self._pieces(x) == _split(splitter, x) for x in ([_SMALL] if self.lowers else [_SMALL, _CAPITALS]))
+            if same and all(self._pieces(_SMALL + x) == self._pieces(_SMALL) + self._pieces(x) for x in [_CLOSING, *_CLOSING]):
+                bare = Tokenizer(self.tokenizer.model)
+                bare.pre_tokenizer = splitter
+                return bare
+        return None
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -155,27 +198,64 @@ class WordEncoder:
             cls._of_path[path] = cls(path)
         return cls._of_path[path]
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word or self._MARK in (text or ""):
-            return self._whole(text or "")
-        words = (text or "").encode().split()
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            missing = {w for w, i in zip(words, ids) if i is None}
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; new words of all texts are encoded together."""
+        by_word = [self.by_word and self._MARK not in (text or "") for text in texts]
+        words = [(text or "").encode().split() if split else [] for text, split in zip(texts, by_word)]
+        ids = [list(map(self.known.get, own)) for own in words]
+        missing = {w for own, known in zip(words, ids) if None in known for w, i in zip(own, known) if i is None}
+        if missing:
             found = {w: self.older[w] for w in missing if w in self.older}
             found.update(self._learn([w for w in missing if w not in found]))
             if len(self.known) > CACHED_WORDS // 2:  # words not met again since the last time are forgotten
                 self.known, self.older = {}, self.known
             self.known.update(found)
-            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
-        return b"".join(ids)
+            ids = [[found[w] if i is None else i for w, i in zip(own, known)] if None in known else known for own, known in zip(words, ids)]
+        return [b"".join(known) if split else self._whole(text or "") for text, split, known in zip(texts, by_word, ids)]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Encode all words in one go, which takes half the time of one by one."""
+        """Encode all words in one go, which takes half the time of one by one.
+
+        Words of plain letters go to the model alone, and punctuation after
+        them is a word of its own. The result may hold such parts as well.
+        """
+        if self.bare is None or not words:
+            return self._learn_marked(words)
+        split, plain, other = [], set(), set()
+        for word, text in zip(words, b" ".join(words).decode().split(" ")):
+            match = _PLAIN.fullmatch(text)
+            if match is None:
+                other.add(word)
+                continue
+            core, end = match.groups()
+            core, end = (core.lower() if self.lowers else core).encode(), end.encode()
+            split.append((word, core, end))
+            plain.add(core)
+            if end:
+                other.add(end)
+        found = {w: ids for w in plain | other if (ids := self.known.get(w) or self.older.get(w))}
+        found.update(self._learn_plain([w for w in plain if w not in found]))
+        found.update(self._learn_marked([w for w in other if w not in found]))
+        for word, core, end in split:
+            found[word] = found[core] + found[end] if end else found[core]
+        return found
+
+    def _learn_plain(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode words of letters that the steps before the model leave as they are."""
+        if not words:
+            return {}
+        ids = np.array(self.bare.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        if len(ends) != len(words) or ends[-1] != 4 * len(ids):  # a letter that the model does not know
+            return self._learn_marked(words)
+        raw = ids.tobytes()
+        return {w: raw[a:b] for w, a, b in zip(words, [0, *ends], ends)}
+
+    def _learn_marked(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode any words, with a mark between them."""
         if not words:
             return {}
         ids = np.frombuffer(self._whole(f" {self._MARK} ".join(w.decode() for w in words)), "<u4")
@@ -204,13 +284,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, n, size, ids, doc_ids = WordEncoder.of(tokenizer), 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(encoder.encode(text.as_py()) + closing)
-                doc_ids.append(doc_id)
-                size += len(ids[-1]) // 4
-                if size >= SHARD_TOKENS:
-                    yield shard(n, ids, doc_ids)
-                    n, size, ids, doc_ids = n + 1, 0, [], []
+            for piece in slices(batch):
+                for doc_id, own in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1).to_pylist())):
+                    ids.append(own + closing)
+                    doc_ids.append(doc_id)
+                    size += len(ids[-1]) // 4
+                    if size >= SHARD_TOKENS:
+                        yield shard(n, ids, doc_ids)
+                        n, size, ids, doc_ids = n + 1, 0, [], []
         if ids:
             yield shard(n, ids, doc_ids)
 
